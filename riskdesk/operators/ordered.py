@@ -27,10 +27,15 @@ DEFAULT_BUCKETS = 256
 
 
 def _bucket_expr(value: Column, cuts: list[float]) -> Column:
-    if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c <= value))
+    """Number of cut points ``<= value``, as a balanced tree of comparisons
+    (depth log2 of the cut count), which whole-stage code generation compiles."""
+    def count_at_most(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value >= F.lit(float(cuts[mid])), count_at_most(mid + 1, hi)) \
+            .otherwise(count_at_most(lo, mid))
+    return count_at_most(0, len(cuts))
 
 
 def bucket_cuts(df: DataFrame, value_col: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:

@@ -184,36 +184,31 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` over the rows where
     both are non-null; null with fewer than two such rows or a constant column.
 
-    All pairs come from one aggregation of co-moments (``regr_sxy`` and friends
-    skip rows where either value is null), then the symmetric matrix is spread
-    into one row per ordered pair.
+    Each row emits one (pair, a, b) entry per unordered pair, and one grouped
+    aggregation of co-moments (``regr_sxy`` and friends skip entries where
+    either value is null) reduces them map-side to one row per pair per task.
+    The symmetric matrix is then spread into one row per ordered pair.
     """
     cols = list(columns)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            ya, xb = F.col(f"`{a}`").cast("double"), F.col(f"`{b}`").cast("double")
-            aggs += [F.regr_count(ya, xb).alias(f"c{i}_{j}"), F.regr_sxy(ya, xb).alias(f"sxy{i}_{j}"),
-                     F.regr_sxx(ya, xb).alias(f"sxx{i}_{j}"), F.regr_syy(ya, xb).alias(f"syy{i}_{j}")]
-            pairs.append((i, j))
-    one = df.agg(*aggs)
-
-    def corr(i, j):
-        sxy, sxx, syy = F.col(f"sxy{i}_{j}"), F.col(f"sxx{i}_{j}"), F.col(f"syy{i}_{j}")
-        ok = (F.col(f"c{i}_{j}") >= 2) & (sxx > 0) & (syy > 0)
-        return F.when(ok, sxy / F.sqrt(sxx * syy))
-
-    entries = []
-    for i, j in pairs:
-        r = corr(i, j)
-        entries.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                                r.alias("corr")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"),
-                                    r.alias("corr")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                 F.col(f"`{cols[i]}`").cast("double").alias("a"),
+                 F.col(f"`{cols[j]}`").cast("double").alias("b"))
+        for i, j in pairs])
+    long = df.select(F.explode(entries).alias("e")).select("e.*")
+    moments = long.groupBy("i", "j").agg(
+        F.regr_count("a", "b").alias("c"), F.regr_sxy("a", "b").alias("sxy"),
+        F.regr_sxx("a", "b").alias("sxx"), F.regr_syy("a", "b").alias("syy"))
+    ok = (F.col("c") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    names = F.array(*[F.lit(c) for c in cols])
+    both = F.array(F.struct(F.col("i").alias("x"), F.col("j").alias("y")),
+                   F.struct(F.col("j").alias("x"), F.col("i").alias("y")))
+    spread = moments.select(corr.alias("corr"), F.explode(
+        F.when(F.col("i") == F.col("j"), F.slice(both, 1, 1)).otherwise(both)).alias("p"))
+    return spread.select(names[F.col("p.x")].alias("col_a"), names[F.col("p.y")].alias("col_b"),
+                         "corr")
 
 
 def edge_rows(df: DataFrame, key: str, n: int = 5, last: bool = False) -> DataFrame:
