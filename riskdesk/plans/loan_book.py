@@ -228,7 +228,13 @@ FROM p
 REFRESH_LOAN_BOOK_SQL = f"""
 WITH latest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY as_of DESC, batch_id DESC) AS rn
+    SELECT *, row_number() OVER (
+        PARTITION BY customer_id
+        ORDER BY as_of DESC, batch_id DESC, portfolio DESC NULLS LAST,
+                 credit_lines_outstanding DESC NULLS LAST, loan_amt_outstanding DESC NULLS LAST,
+                 total_debt_outstanding DESC NULLS LAST, income DESC NULLS LAST,
+                 years_employed DESC NULLS LAST, fico_score DESC NULLS LAST,
+                 "default" DESC NULLS LAST) AS rn
     FROM loan_updates) x WHERE rn = 1
 )
 SELECT {_COLS}, as_of, batch_id FROM latest

@@ -79,7 +79,8 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     ``current`` holds loan-book columns and, optionally, ``as_of`` and
     ``batch_id`` of the update that produced each row. Original rows rank below
     every update; among updates the latest ``as_of`` wins, then the larger
-    ``batch_id``. Both sides are unioned and reduced by one grouped ``max``,
+    ``batch_id``; differing rows still tied go to the largest remaining values
+    in column order (null lowest), so the result is deterministic. Both sides are unioned and reduced by one grouped ``max``,
     which is combined map-side, so a borrower with many updates is reduced in
     every task before the shuffle.
     """

@@ -38,3 +38,13 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """A table folder: the regular one, and the small copy with nulls, repeated
+    rows and repeated keys."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables not present")
+    return path

@@ -29,8 +29,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf001, name, job, sql, key):
-    assert assert_same(job(spark, sf001), sql, sf001, key) > 0
+def test_matches_sql(spark, tables, name, job, sql, key):
+    assert assert_same(job(spark, tables), sql, tables, key) > 0
 
 
 def test_binned_auc_close_to_exact(spark, sf001):
