@@ -82,10 +82,11 @@ def expected_losses(scored: DataFrame, recovery_rate: float = RECOVERY_RATE) ->
 
 
 def scored_book(loans: DataFrame, scores: DataFrame, model: str = PRIMARY_MODEL) -> DataFrame:
-    """Loans scored by ``model`` with expected loss and rating."""
-    attached = attach_scores(loans, scores).where(F.col("model") == model) \
-        .select("customer_id", "pd")
-    return expected_losses(loans.join(attached, "customer_id")).withColumn(
+    """Loans scored by ``model`` with expected loss and rating (one join of the
+    book with that model's usable latest scores)."""
+    usable = (latest_scores(scores.where(F.col("model") == model)).where("usable")
+              .select("customer_id", "pd"))
+    return expected_losses(loans.join(usable, "customer_id")).withColumn(
         "rating", fico_rating(F.col("fico_score")))
 
 

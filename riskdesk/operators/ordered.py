@@ -4,10 +4,13 @@ A window ordered over a whole table (``Window.orderBy(x)`` with no partition)
 moves every row to one task. Ranks, cumulative counts, exact quantiles and
 exact ROC curves all need such totals, so they use this two-level scheme:
 
-1. The ordering value is cut into ``buckets`` ranges at approximate quantiles
+1. The input is materialised once with ``checkpoint()`` in the shared
+   checkpoint folder, so the steps below read it instead of recomputing it.
+   The ordering value is cut into ranges at approximate quantiles
    (``approxQuantile``, a bounded list of cut points computed once, so every
-   re-execution assigns rows to the same bucket). Equal values always share a
-   bucket.
+   re-execution assigns rows to the same range). The number of ranges grows
+   with the row count, keeping each range near ``ROWS_PER_BUCKET`` rows at
+   most. Equal values always share a range.
 2. Totals per (partition, bucket) are a small table of at most
    ``buckets`` rows per partition; a window over it gives each bucket the
    sum of all earlier buckets.
@@ -20,10 +23,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskdesk.sources.store import checkpoint_root
+
 DEFAULT_BUCKETS = 256
+MAX_BUCKETS = 8192
+ROWS_PER_BUCKET = 1_000_000
+_TREE_LIMIT = 511
 
 
 def _bucket_expr(value: Column, cuts: list[float]) -> Column:
@@ -38,6 +47,22 @@ def _bucket_expr(value: Column, cuts: list[float]) -> Column:
     return count_at_most(0, len(cuts))
 
 
+def bucket_count(rows: int) -> int:
+    """Ranges for ``rows`` rows: at least ``DEFAULT_BUCKETS``, about
+    ``ROWS_PER_BUCKET`` rows each, at most ``MAX_BUCKETS``."""
+    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-rows // ROWS_PER_BUCKET))))
+
+
+def _with_bucket(df: DataFrame, value_col: str, cuts: list[float], name: str) -> DataFrame:
+    if len(cuts) <= _TREE_LIMIT:
+        return df.withColumn(name, _bucket_expr(F.col(value_col), cuts).cast("int"))
+    splits = [float("-inf")] + cuts + [float("inf")]
+    tmp = f"{name}_value"
+    return (Bucketizer(splits=splits, inputCol=tmp, outputCol=name)
+            .transform(df.withColumn(tmp, F.col(value_col).cast("double")))
+            .withColumn(name, F.col(name).cast("int")).drop(tmp))
+
+
 def bucket_cuts(df: DataFrame, value_col: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
     """Approximate quantile cut points of ``value_col`` (at most ``buckets - 1``)."""
     if buckets <= 1:
@@ -50,8 +75,8 @@ def bucket_cuts(df: DataFrame, value_col: str, buckets: int = DEFAULT_BUCKETS) -
 
 def running_totals(df: DataFrame, value_col: str, sum_cols: Sequence[str],
                    partition_cols: Sequence[str] = (), order: Sequence[Column] | None = None,
-                   descending: bool = False, buckets: int = DEFAULT_BUCKETS,
-                   cuts: list[float] | None = None) -> DataFrame:
+                   descending: bool = False, buckets: int | None = None,
+                   cuts: list[float] | None = None, materialize: bool = True) -> DataFrame:
     """Add ``<c>_before`` for each ``c`` of ``sum_cols``: the sum of ``c`` over the
     rows of the same partition that come strictly earlier in the order.
 
@@ -61,11 +86,16 @@ def running_totals(df: DataFrame, value_col: str, sum_cols: Sequence[str],
     value. ``value_col`` must be non-null and numeric.
     """
     parts = list(partition_cols)
-    cuts = bucket_cuts(df, value_col, buckets) if cuts is None else cuts
-    bucket = _bucket_expr(F.col(value_col), cuts)
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    if cuts is None:
+        if buckets is None:
+            buckets = bucket_count(df.count()) if materialize else DEFAULT_BUCKETS
+        cuts = bucket_cuts(df, value_col, buckets)
+    keyed = _with_bucket(df, value_col, cuts, "_bucket")
     if descending:
-        bucket = F.lit(len(cuts)) - bucket
-    keyed = df.withColumn("_bucket", bucket.cast("int"))
+        keyed = keyed.withColumn("_bucket", F.lit(len(cuts)) - F.col("_bucket"))
     totals = keyed.groupBy(*parts, "_bucket").agg(
         *[F.sum(c).alias(f"_total_{c}") for c in sum_cols])
     earlier = (Window.partitionBy(*parts).orderBy("_bucket")

@@ -31,8 +31,13 @@ VALUATION_COLUMNS = [
 
 
 def distinct_legs(legs: DataFrame) -> DataFrame:
-    """Legs with repeated rows removed; a (contract_id, leg_no) pair names one leg."""
-    return legs.dropDuplicates(["contract_id", "leg_no"])
+    """Legs with exactly repeated rows removed.
+
+    Rows that share (contract_id, leg_no) are copies of one leg, so removing
+    whole-row duplicates leaves one row per leg; it plans as a hash aggregate
+    on the four leg columns, combined in each task before the shuffle.
+    """
+    return legs.select("contract_id", "leg_no", "side", "leg_date").distinct()
 
 
 def _price_lookup(prices: DataFrame) -> DataFrame:

@@ -172,3 +172,28 @@ def test_exact_quartiles_match_numpy(spark, values):
     row = profiling.summary_stats(_col(spark, values, "int"), ["x"]).first()
     for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
         assert math.isclose(row[name], float(np.quantile(values, p)), abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 1500])
+def test_running_totals_match_brute_force(spark, buckets):
+    from riskdesk.operators.ordered import running_totals
+    import random
+    rng = random.Random(7)
+    # made-up rows: two groups, many repeated values, one value holding a third of the rows
+    rows = [(g, float(rng.choice([0.5] * 20 + list(range(40)))), rng.randint(0, 3))
+            for g in ("a", "b") for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, v double, w int")
+    got = (running_totals(df.groupBy("g", "v").agg(F.sum("w").alias("w")), "v", ["w"],
+                          partition_cols=["g"], buckets=buckets)
+           .collect())
+    for r in got:
+        want = sum(w for g, v, w in rows if g == r["g"] and v < r["v"])
+        assert r["w_before"] == want
+
+
+def test_running_totals_with_many_cut_points(spark):
+    from riskdesk.operators.ordered import running_totals
+    df = spark.range(0, 3000).select((F.col("id") * 7 % 3000).cast("double").alias("v"),
+                                     F.lit(1).alias("one"))
+    got = running_totals(df, "v", ["one"], buckets=1200, descending=True).collect()
+    assert all(r["one_before"] == 2999 - int(r["v"]) for r in got)
