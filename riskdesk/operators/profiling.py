@@ -113,6 +113,19 @@ def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
         F.count(F.lit(1)).alias(name))
 
 
+def label_cohort(df: DataFrame, value: int, label: str = "default") -> DataFrame:
+    """Borrowers with the given label: 1 for defaulters, 0 for the others."""
+    return df.where(F.col(f"`{label}`") == value)
+
+
+def score_cohort(df: DataFrame, cutoff: int = 600, above: bool = True,
+                 score: str = "fico_score") -> DataFrame:
+    """Borrowers with a score at or above ``cutoff`` (or below it); null scores are
+    in neither cohort."""
+    s = F.col(score)
+    return df.where(s >= cutoff if above else s < cutoff)
+
+
 def label_crosstab(df: DataFrame, key: str, label: str = "default") -> DataFrame:
     """Non-defaulters and defaulters per value of ``key`` (labels 0 and 1 only)."""
     lab = F.col(f"`{label}`")

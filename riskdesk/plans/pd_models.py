@@ -28,8 +28,9 @@ def write_evaluation(test: DataFrame, out: str, label: str = models.LABEL,
         store.write_table(metrics.classification_report(test, label),
                           f"{out}/classification_report")
     store.write_table(metrics.accuracy(test, label), f"{out}/accuracy")
-    store.write_table(metrics.roc_curve(test, label), f"{out}/roc_curve")
-    store.write_table(metrics.roc_auc(test, label), f"{out}/roc_auc")
+    points = metrics.roc_points(test, label)
+    store.write_table(metrics.curve_from_points(points), f"{out}/roc_curve")
+    store.write_table(metrics.auc_from_points(points), f"{out}/roc_auc")
 
 
 def _prepared(loans: DataFrame, features, test_fraction: float) -> DataFrame:

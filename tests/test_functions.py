@@ -197,3 +197,13 @@ def test_running_totals_with_many_cut_points(spark):
                                      F.lit(1).alias("one"))
     got = running_totals(df, "v", ["one"], buckets=1200, descending=True).collect()
     assert all(r["one_before"] == 2999 - int(r["v"]) for r in got)
+
+
+def test_cohort_filters_split_the_labelled_rows(spark):
+    # made-up borrowers, one with a null score and one with a null label
+    df = spark.createDataFrame([(1, 650, 0), (2, 590, 1), (3, None, 1), (4, 600, None)],
+                               "customer_id long, fico_score int, default int")
+    assert profiling.label_cohort(df, 1).count() == 2
+    assert profiling.label_cohort(df, 0).count() == 1
+    assert profiling.score_cohort(df, 600, above=True).count() == 2
+    assert profiling.score_cohort(df, 600, above=False).count() == 1
