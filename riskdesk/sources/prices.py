@@ -39,7 +39,12 @@ def validate_price_marks(raw: DataFrame) -> DataFrame:
 
 
 def valid_quotes(raw: DataFrame) -> DataFrame:
-    return validate_price_marks(raw).where(F.col("reason").isNull())
+    """Valid rows only. A row has no rejection reason exactly when its trimmed
+    series is non-empty and both its date and price parse, which is a cheaper
+    predicate than the full reason."""
+    v = validate_price_marks(raw)
+    return v.where((F.col("series_id") != "") & F.col("price_date").isNotNull()
+                   & F.col("price").isNotNull())
 
 
 def rejected_quotes(raw: DataFrame) -> DataFrame:
