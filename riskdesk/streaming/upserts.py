@@ -15,6 +15,11 @@ snapshot of the table and writes the result as version ``v=<batch id>``:
 
 Rejected rows go to a quarantine table through a second query on the same
 source, written by the file sink, which commits each batch exactly once.
+
+Expected loss per portfolio needs the previous score of a rescored borrower,
+which update mode does not give, so that stream uses a small stateful operator
+(``applyInPandasWithState``) that emits (old, new) pairs and maintains the
+totals by difference instead of rewriting a table per batch.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskdesk.functions import round_half_even
 from riskdesk.operators import credit
 from riskdesk.sources import loans as loan_source
 from riskdesk.sources import prices as price_source
@@ -120,36 +126,111 @@ def start_loan_stream(spark: SparkSession, book: DataFrame, source: DataFrame, o
     return query.start()
 
 
+SCORE_STATE = "scored_at timestamp, is_number boolean, pd_value double"
+SCORE_CHANGES = "customer_id long, old_pd double, new_pd double"
+
+
+def _usable(is_number: bool, pd_value: float) -> float | None:
+    return pd_value if is_number and 0.0 <= pd_value <= 1.0 else None
+
+
+def _score_changes(key, batches, state):
+    """Per borrower: keep the winning score in state and emit (old, new) usable pd
+    when the winner changes. Latest ``scored_at`` wins, ties to the larger pd with
+    null and NaN last; a late row with an older ``scored_at`` never wins."""
+    import pandas as pd
+
+    old = state.get if state.exists else None
+    best = old
+    for frame in batches:
+        number = frame["pd"].notna()
+        values = frame["pd"].where(number, float("-inf"))
+        order = pd.DataFrame({"t": frame["scored_at"], "n": number, "v": values})
+        top = order.sort_values(["t", "n", "v"]).iloc[-1]
+        cand = (top["t"].to_pydatetime(), bool(top["n"]), float(top["v"]))
+        if best is None or cand > (best[0], bool(best[1]), float(best[2])):
+            best = cand
+    if best is None or best == old:
+        return
+    state.update(best)
+    before = _usable(bool(old[1]), float(old[2])) if old is not None else None
+    after = _usable(best[1], best[2])
+    if before != after:
+        yield pd.DataFrame({"customer_id": [key[0]], "old_pd": [before], "new_pd": [after]})
+
+
+def _loss_delta(changes: DataFrame, book: DataFrame) -> DataFrame:
+    """Change of loans, lgd and expected loss per portfolio implied by (old, new)
+    usable pd pairs; a null pd contributes nothing."""
+    lgd = credit.loss_given_default(F.col("loan_amt_outstanding"))
+
+    def contribution(pd_col):
+        present = F.col(pd_col).isNotNull()
+        return (F.when(present, 1).otherwise(0),
+                F.when(present, lgd).otherwise(0.0),
+                F.coalesce(round_half_even(F.col(pd_col), 2) * lgd, F.lit(0.0)))
+
+    new_n, new_lgd, new_el = contribution("new_pd")
+    old_n, old_lgd, old_el = contribution("old_pd")
+    return (changes.join(book.select("customer_id", "portfolio", "loan_amt_outstanding"),
+                         "customer_id")
+            .groupBy("portfolio").agg(F.sum(new_n - old_n).alias("d_loans"),
+                                      F.sum(new_lgd - old_lgd).alias("d_lgd"),
+                                      F.sum(new_el - old_el).alias("d_el")))
+
+
 def start_score_loss_stream(spark: SparkSession, book: DataFrame, source: DataFrame,
                             out_dir: str, model: str = credit.PRIMARY_MODEL,
                             available_now: bool = True) -> StreamingQuery:
-    """Keep the latest score per borrower of ``model`` in ``out_dir/scores`` and
-    expected loss per portfolio in ``out_dir/portfolio_loss`` (both versioned).
-
-    A newer score replaces an older one; a late score with an older
-    ``scored_at`` does not. An unusable latest score removes the borrower from
-    the totals until a newer usable score arrives.
+    """Keep expected loss per portfolio of ``model``'s scores current in
+    ``out_dir/portfolio_loss`` (one version per micro-batch, with a whole-book
+    row whose portfolio is null).
+
+    The winning score per borrower lives in the streaming state; for each
+    borrower whose usable score changes, the operator emits the old and new pd.
+    Each micro-batch adds the resulting per-portfolio change to the previous
+    totals, so its work grows with the batch, not with the book. The pairs are
+    also kept in ``out_dir/score_changes`` for audit. A batch replayed after a
+    restart starts again from the totals before it, so nothing is counted
+    twice.
     """
-    number = F.col("pd").isNotNull() & ~F.isnan(F.col("pd"))
-    order = F.struct(F.col("scored_at"), number.alias("is_number"),
-                     F.when(number, F.col("pd")).alias("pd_value"), F.col("pd"))
-    winners = (source.where(F.col("model") == model).groupBy("customer_id")
-               .agg(F.max(order).alias("w"))
-               .select("customer_id", F.col("w.pd").alias("pd"),
-                       F.col("w.scored_at").alias("scored_at")))
-    loss_root = f"{out_dir}/portfolio_loss"
-
-    def totals(snapshot: DataFrame, batch_id: int) -> None:
-        usable = snapshot.where(F.col("pd").isNotNull() & ~F.isnan("pd")
-                                & F.col("pd").between(0.0, 1.0))
-        scored = credit.expected_losses(book.join(usable.select("customer_id", "pd"),
-                                                  "customer_id"))
-        store.write_table(credit.portfolio_loss(scored), f"{loss_root}/v={batch_id}")
-
-    query = (winners.writeStream.outputMode("update")
+    changes = (source.where(F.col("model") == model)
+               .select("customer_id", "pd", "scored_at")
+               .groupBy("customer_id")
+               .applyInPandasWithState(_score_changes, SCORE_CHANGES, SCORE_STATE, "append",
+                                       "NoTimeout"))
+    root = f"{out_dir}/portfolio_loss"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        store.write_table(batch, f"{out_dir}/score_changes/batch={batch_id}")
+        pairs = spark_.read.parquet(f"{out_dir}/score_changes/batch={batch_id}")
+        previous = latest_snapshot(spark_, root, before=batch_id)
+        if previous is None:
+            previous = spark_.createDataFrame(
+                [], "portfolio string, loans bigint, total_lgd double, total_expected_loss double")
+        base = previous.where(F.col("portfolio").isNotNull())
+        delta = _loss_delta(pairs, book)
+        merged = (base.join(delta, "portfolio", "full_outer")
+                  .select("portfolio",
+                          (F.coalesce("loans", F.lit(0)) + F.coalesce("d_loans", F.lit(0)))
+                          .cast("bigint").alias("loans"),
+                          (F.coalesce("total_lgd", F.lit(0.0)) + F.coalesce("d_lgd", F.lit(0.0)))
+                          .alias("total_lgd"),
+                          (F.coalesce("total_expected_loss", F.lit(0.0))
+                           + F.coalesce("d_el", F.lit(0.0))).alias("total_expected_loss"))
+                  .where(F.col("loans") > 0))
+        whole = merged.agg(F.count(F.lit(1)).alias("portfolios"),
+                           F.sum("loans").alias("loans"), F.sum("total_lgd").alias("total_lgd"),
+                           F.sum("total_expected_loss").alias("total_expected_loss")) \
+            .where(F.col("portfolios") > 0).drop("portfolios") \
+            .select(F.lit(None).cast("string").alias("portfolio"), "loans", "total_lgd",
+                    "total_expected_loss")
+        store.write_table(merged.unionByName(whole).coalesce(1), f"{root}/v={batch_id}")
+
+    query = (changes.writeStream.outputMode("append")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/scores")
-             .foreachBatch(_snapshot_writer(f"{out_dir}/scores", ["customer_id"], _empty_like,
-                                            after=totals)))
+             .foreachBatch(apply))
     if available_now:
         query = query.trigger(availableNow=True)
     return query.start()

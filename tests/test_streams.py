@@ -81,6 +81,6 @@ def test_score_stream_with_restart(spark, sf001, tmp_path):
     ("stream_loan_updates", lb.REFRESH_LOAN_BOOK_SQL, ["customer_id"]),
     ("stream_portfolio_expected_loss", cb.PORTFOLIO_EXPECTED_LOSS_SQL, ["portfolio"]),
 ])
-def test_stream_jobs_equal_batch(spark, sf0001, job, sql, key):
+def test_stream_jobs_equal_batch(spark, tables, job, sql, key):
     from riskdesk.plans import streams
-    assert_same(getattr(streams, job)(spark, sf0001), sql, sf0001, key)
+    assert_same(getattr(streams, job)(spark, tables), sql, tables, key)
