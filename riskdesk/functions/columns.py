@@ -65,7 +65,8 @@ def is_month_end(date: Column) -> Column:
 
 
 def month_ends_between(start: Column, end: Column) -> Column:
-    """Number of month-end dates d with ``start <= d <= end``; 0 when reversed.
+    """Number of month-end dates d with ``start <= d <= end``; 0 when reversed or
+    when either date is null.
 
     Counting month-ends up to ``end`` and subtracting those before ``start``
     gives ``12*years + months + (end is a month-end)``; for 2021-06-30 to
