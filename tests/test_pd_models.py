@@ -24,7 +24,7 @@ SELECT * FROM r WHERE "default" IN (0, 1)
 """
 
 
-def _reference(data_dir, features, fraction):
+def _newton_pds(data_dir, features, fraction):
     frame = duckdb_frame(_ELIGIBLE_SQL, data_dir).dropna(subset=features)
     frame["is_test"] = frame["u"] < fraction * 4294967296
     train = frame[~frame["is_test"]]
@@ -38,7 +38,7 @@ def _reference(data_dir, features, fraction):
     (pm.rated_pd_run, models.RATED_FEATURES, 0.7),
 ])
 def test_logistic_matches_newton(spark, sf001, job, features, fraction):
-    ref = _reference(sf001, features, fraction)
+    ref = _newton_pds(sf001, features, fraction)
     got = job(spark, sf001).toPandas().set_index("customer_id")
     assert set(got.index) == set(ref.index)
     joined = got.join(ref[["pd_ref", "is_test"]], rsuffix="_ref")
@@ -48,7 +48,7 @@ def test_logistic_matches_newton(spark, sf001, job, features, fraction):
 
 
 def test_rating_only_matches_newton(spark, sf001):
-    ref = _reference(sf001, ["rating"], 0.7)
+    ref = _newton_pds(sf001, ["rating"], 0.7)
     train = ref[~ref["is_test"]]
     got = pm.rating_only_pd_run(spark, sf001).toPandas().set_index("rating").sort_index()
     assert list(got.index) == sorted(ref["rating"].unique())
@@ -63,7 +63,7 @@ def test_rating_only_matches_newton(spark, sf001):
 
 def test_refreshed_book_scored_with_saved_model(spark, sf001):
     from riskdesk.plans import loan_book as lb
-    ref = _reference(sf001, models.LOGISTIC_FEATURES, 0.6)
+    ref = _newton_pds(sf001, models.LOGISTIC_FEATURES, 0.6)
     train = ref[~ref["is_test"]]
     b0, coef = newton.fit(train[models.LOGISTIC_FEATURES].to_numpy(float),
                           train["default"].to_numpy(float))
