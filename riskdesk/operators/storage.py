@@ -16,10 +16,11 @@ the per-contract aggregation that follows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskdesk.functions import is_month_end, month_ends_between
+from riskdesk.operators.ordered import running_totals
 
 INJECT, WITHDRAW = "inject", "withdraw"
 
@@ -147,16 +148,20 @@ def inventory_check(legs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Running inventory after each dated leg of a known contract, in
     (leg_date, leg_no) order, flagged when above capacity or below zero.
 
-    The window is partitioned by contract, and a contract has a handful of legs,
-    so no window partition grows with the book.
+    The running sum uses exact bucketed running totals partitioned by contract,
+    so even a contract holding a large share of all legs is split across date
+    ranges instead of landing in one window task.
     """
     terms = contracts.select("contract_id", "injection_rate", "withdrawal_rate", "max_inventory")
     moved = (F.when(F.col("side") == INJECT, F.col("injection_rate"))
              .when(F.col("side") == WITHDRAW, -F.col("withdrawal_rate")).otherwise(0))
-    running = (Window.partitionBy("contract_id").orderBy("leg_date", "leg_no")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (distinct_legs(legs).where(F.col("leg_date").isNotNull()).join(terms, "contract_id")
-            .withColumn("inventory_after", F.sum(moved).over(running).cast("bigint"))
+    dated = (distinct_legs(legs).where(F.col("leg_date").isNotNull()).join(terms, "contract_id")
+             .withColumn("moved", moved.cast("bigint"))
+             .withColumn("day", F.unix_date("leg_date")))
+    running = running_totals(dated, "day", ["moved"], partition_cols=["contract_id"],
+                             order=[F.col("leg_no").asc()])
+    return (running.withColumn("inventory_after",
+                               (F.col("moved_before") + F.col("moved")).cast("bigint"))
             .select("contract_id", "leg_no", "side", "leg_date", "inventory_after",
                     (F.col("inventory_after") > F.col("max_inventory")).alias("over_capacity"),
                     (F.col("inventory_after") < 0).alias("below_zero")))
