@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "logistic_pd_run": pd_models.logistic_pd_run,
     "rated_pd_run": pd_models.rated_pd_run,
     "rating_only_pd_run": pd_models.rating_only_pd_run,
+    "rating_prior_calibration": pd_models.rating_prior_calibration,
     "score_refreshed_book": pd_models.score_refreshed_book,
     "boosted_pd_run": pd_models.boosted_pd_run,
     # streams

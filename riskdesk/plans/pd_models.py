@@ -80,30 +80,49 @@ def rated_pd_run(spark: SparkSession, data_dir: str) -> DataFrame:
                          round_half_even(F.col("pd"), 2).alias("pd_rounded"))
 
 
-def rating_only_pd_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic model on the rating alone: one prior PD per rating.
+def fit_rating_prior(spark: SparkSession, loans: DataFrame, out: str,
+                     test_fraction: float = 0.7) -> tuple[DataFrame, DataFrame]:
+    """Fit the rating-only logistic model and write its prior PD per rating.
 
     Training rows are reduced to counts per (rating, label), at most 14 rows,
     and fitted with those counts as weights, which has the same optimum as the
-    row-level fit. Hold-out accuracy, ROC curve and area are written.
+    row-level fit. Returns the written prior table (rating, train_loans, pd) and
+    the eligible rows with their hold-out flag.
     """
-    out = store.new_run_dir(spark, "rating_only_pd_run")
-    data = _prepared(read_raw(spark, data_dir, "loan_book"), [], 0.7)
+    data = _prepared(loans, [], test_fraction)
     counts = (data.where(~F.col("is_test")).groupBy("rating", "default")
               .agg(F.count(F.lit(1)).cast("double").alias("w")))
     model = models.fit_logistic_pd(counts, ["rating"], weight="w")
     model.write().overwrite().save(f"{out}/model")
     ratings = data.groupBy("rating").agg(
         F.count_if(~F.col("is_test")).alias("train_loans"))
-    table = models.score(model, ratings).select("rating", "train_loans", "pd")
-    store.write_table(table, f"{out}/prior_pd")
-    prior = spark.read.parquet(f"{out}/prior_pd")
+    store.write_table(models.score(model, ratings).select("rating", "train_loans", "pd"),
+                      f"{out}/prior_pd")
+    return spark.read.parquet(f"{out}/prior_pd"), data
+
+
+def rating_only_pd_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic model on the rating alone: one prior PD per rating, with hold-out
+    accuracy, ROC curve and area written beside it."""
+    out = store.new_run_dir(spark, "rating_only_pd_run")
+    prior, data = fit_rating_prior(spark, read_raw(spark, data_dir, "loan_book"), out)
     test = data.where("is_test").select("customer_id", "rating", "default").join(
         F.broadcast(prior.select("rating", "pd")), "rating")
     write_evaluation(test, out, thresholded=False)
     return prior
 
 
+def rating_prior_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior PD of the rating-only model against the observed default rate of the
+    hold-out loans per rating; a negative gap shows where the rating alone
+    understates the risk."""
+    out = store.new_run_dir(spark, "rating_prior_calibration")
+    prior, data = fit_rating_prior(spark, read_raw(spark, data_dir, "loan_book"), out)
+    test = data.where("is_test").select("rating", "default").join(
+        F.broadcast(prior.select("rating", "pd")), "rating")
+    return credit.rating_calibration(test)
+
+
 def score_refreshed_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the refreshed (merged) loan book with the saved logistic model.
 

@@ -99,3 +99,16 @@ def test_boosted_model_ranks_defaults(spark, sf0001):
     correct = ((test["pd"] > 0.5).astype(int) == test["default"]).mean()
     majority = max(test["default"].mean(), 1 - test["default"].mean())
     assert correct > majority
+
+
+def test_rating_prior_calibration(spark, sf001):
+    ref = _newton_pds(sf001, ["rating"], 0.7)
+    test = ref[ref["is_test"]]
+    got = pm.rating_prior_calibration(spark, sf001).toPandas().set_index("rating")
+    assert sorted(got.index) == sorted(test["rating"].unique())
+    for rating, row in got.iterrows():
+        rows = test[test["rating"] == rating]
+        assert row["loans"] == len(rows)
+        assert row["mean_pd"] == pytest.approx(rows["pd_ref"].iloc[0], abs=1e-7)
+        assert row["default_rate"] == pytest.approx(rows["default"].mean(), abs=1e-12)
+        assert row["gap"] == pytest.approx(row["mean_pd"] - row["default_rate"], abs=1e-12)
