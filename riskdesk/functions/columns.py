@@ -91,19 +91,20 @@ def round_half_even(col: Column, decimals: int = 2) -> Column:
     return F.rint(col * scale) / scale
 
 
-def fico_rating(score: Column) -> Column:
-    """Rating 1 (best) to 6 of a credit score by ``RATING_BANDS``; 0 otherwise.
+def fico_rating(score: Column, bands=RATING_BANDS, fallback: int = 0) -> Column:
+    """Rating of a credit score by ``bands`` of (lowest, highest, rating), bounds
+    inclusive; ``fallback`` otherwise (by default 1 best to 6, else 0).
 
     Only whole scores inside a band are rated: null, NaN, fractional and
-    out-of-range scores rate 0.
+    out-of-range scores get ``fallback``.
     """
     s = score.cast("double")
     whole = s.isNotNull() & ~F.isnan(s) & (s == F.floor(s))
     rating = None
-    for lo, hi, grade in RATING_BANDS:
+    for lo, hi, grade in bands:
         cond = whole & s.between(lo, hi)
         rating = F.when(cond, grade) if rating is None else rating.when(cond, grade)
-    return rating.otherwise(0).cast("int")
+    return rating.otherwise(fallback).cast("int")
 
 
 def classify(pd: Column, threshold: float) -> Column:

@@ -72,11 +72,12 @@ def score_exceptions(loans: DataFrame, scores: DataFrame) -> DataFrame:
                     .otherwise("unusable_score").alias("reason")))
 
 
-def expected_losses(scored: DataFrame, recovery_rate: float = RECOVERY_RATE) -> DataFrame:
-    """Adds pd_rounded, lgd and expected_loss to rows with ``pd`` and
-    ``loan_amt_outstanding``."""
+def expected_losses(scored: DataFrame, recovery_rate: float = RECOVERY_RATE,
+                    pd_decimals: int = 2) -> DataFrame:
+    """Adds pd_rounded (half to even at ``pd_decimals`` places), lgd and
+    expected_loss to rows with ``pd`` and ``loan_amt_outstanding``."""
     return scored.withColumns({
-        "pd_rounded": round_half_even(F.col("pd"), 2),
+        "pd_rounded": round_half_even(F.col("pd"), pd_decimals),
         "lgd": loss_given_default(F.col("loan_amt_outstanding"), recovery_rate),
     }).withColumn("expected_loss", F.col("pd_rounded") * F.col("lgd"))
 

@@ -57,8 +57,16 @@ def _money(col):
     return col.cast("double")
 
 
-def value_contracts_detail(legs: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
-    """Valuation of every contract that has a leg, with its ``series_id``."""
+def value_contracts_detail(legs: DataFrame, contracts: DataFrame, prices: DataFrame,
+                           on_missing: str = "null") -> DataFrame:
+    """Valuation of every contract that has a leg, with its ``series_id``.
+
+    ``on_missing='null'`` nulls the money amounts of a contract with an unpriced
+    leg; ``on_missing='raise'`` fails the job instead, for books that must be
+    fully priced.
+    """
+    if on_missing not in ("null", "raise"):
+        raise ValueError("on_missing must be 'null' or 'raise'")
     terms = contracts.select(
         "contract_id", "series_id", "injection_rate", "withdrawal_rate", "injection_fee",
         "withdrawal_fee", "transport_fee", "monthly_storage_fee")
@@ -82,6 +90,10 @@ def value_contracts_detail(legs: DataFrame, contracts: DataFrame, prices: DataFr
         F.max(F.when(withdraw, F.col("leg_date"))).alias("last_withdraw"),
     )
     priced = F.col("unpriced_legs") == 0
+    if on_missing == "raise":
+        priced = F.when(priced, F.lit(True)).otherwise(F.raise_error(F.concat(
+            F.lit("contract "), F.col("contract_id").cast("string"),
+            F.lit(" has a leg without a price"))))
     purchase = F.when(priced, F.coalesce("purchase", F.lit(0.0)))
     sale = F.when(priced, F.coalesce("sale", F.lit(0.0)))
     months = F.coalesce(month_ends_between(F.col("first_inject"), F.col("last_withdraw")), F.lit(0))
@@ -101,15 +113,17 @@ def value_contracts_detail(legs: DataFrame, contracts: DataFrame, prices: DataFr
                                    for c in VALUATION_COLUMNS]))
 
 
-def value_contracts(legs: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
+def value_contracts(legs: DataFrame, contracts: DataFrame, prices: DataFrame,
+                    on_missing: str = "null") -> DataFrame:
     """Net value of each contract: sale revenue less purchase cost, storage
     (month-ends from the first injection to the last withdrawal, inclusive,
     times the monthly fee) and per-leg handling fees, undiscounted.
 
     Money amounts are null when a leg has no price; a null fee nulls the costs
-    that use it and the net value.
+    that use it and the net value. ``on_missing='raise'`` fails on an unpriced
+    leg instead.
     """
-    return value_contracts_detail(legs, contracts, prices).select(*VALUATION_COLUMNS)
+    return value_contracts_detail(legs, contracts, prices, on_missing).select(*VALUATION_COLUMNS)
 
 
 def value_by_series(valuation_detail: DataFrame) -> DataFrame:

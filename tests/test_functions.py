@@ -207,3 +207,36 @@ def test_cohort_filters_split_the_labelled_rows(spark):
     assert profiling.label_cohort(df, 0).count() == 1
     assert profiling.score_cohort(df, 600, above=True).count() == 2
     assert profiling.score_cohort(df, 600, above=False).count() == 1
+
+
+def test_rating_with_custom_bands(spark):
+    bands = ((700, 850, 1), (300, 699, 2))
+    got = [r[0] for r in _col(spark, [650, 720, 900], "int")
+           .select(fico_rating(F.col("x"), bands, fallback=9)).collect()]
+    assert got == [2, 1, 9]
+
+
+def test_unpriced_leg_can_fail_the_valuation(spark):
+    from riskdesk.operators import storage
+    prices = spark.createDataFrame([("NG", datetime.date(2021, 6, 30), 10.0)],
+                                   "series_id string, price_date date, price double")
+    contracts = spark.createDataFrame(
+        [(1, "NG", 10, 10, 100, 1.0, 1.0, 1.0, 1.0)],
+        "contract_id bigint, series_id string, injection_rate bigint, withdrawal_rate bigint, "
+        "max_inventory bigint, injection_fee double, withdrawal_fee double, transport_fee double, "
+        "monthly_storage_fee double")
+    # made-up schedule: the withdrawal falls mid-month, so it has no quote
+    legs = spark.createDataFrame([(1, 1, "inject", datetime.date(2021, 6, 30)),
+                                  (1, 2, "withdraw", datetime.date(2021, 7, 15))],
+                                 "contract_id bigint, leg_no int, side string, leg_date date")
+    row = storage.value_contracts(legs, contracts, prices).first()
+    assert row["unpriced_legs"] == 1 and row["net_value"] is None
+    with pytest.raises(Exception, match="without a price"):
+        storage.value_contracts(legs, contracts, prices, on_missing="raise").collect()
+
+
+def test_feature_frame_leaves_out_key_and_label(spark):
+    from riskdesk.operators import models
+    df = spark.createDataFrame([(1, "P", 2, 3.0, 0)],
+                               "customer_id long, portfolio string, lines int, amt double, default int")
+    assert models.feature_frame(df) == ["lines", "amt"]
