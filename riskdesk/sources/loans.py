@@ -80,20 +80,33 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     ``batch_id`` of the update that produced each row. Original rows rank below
     every update; among updates the latest ``as_of`` wins, then the larger
     ``batch_id``; differing rows still tied go to the largest remaining values
-    in column order (null lowest), so the result is deterministic. Both sides are unioned and reduced by one grouped ``max``,
-    which is combined map-side, so a borrower with many updates is reduced in
-    every task before the shuffle.
+    in column order (null lowest), so the result is deterministic.
+
+    Updates are first reduced to one winner per borrower (a grouped ``max``
+    combined map-side). Rows of untouched borrowers pass through an anti-join
+    on the winners' keys, and only touched borrowers are settled between their
+    current row and the winning update. When the updated borrowers are few,
+    adaptive execution broadcasts their keys, so the book is scanned but never
+    shuffled.
     """
     if "as_of" not in current.columns:
         current = current.withColumns({"as_of": F.lit(None).cast("timestamp"),
                                        "batch_id": F.lit(None).cast("string")})
-    base = current.select(*CURRENT_COLUMNS,
-                          F.when(F.col("as_of").isNull(), 0).otherwise(1).alias("_rank"))
-    news = updates.select(*CURRENT_COLUMNS, F.lit(1).alias("_rank"))
-    both = base.unionByName(news)
-    merged = both.groupBy("customer_id").agg(F.max(_winner_order(F.col("_rank"))).alias("w"))
-    return merged.select("customer_id", *[F.col(f"w.{c}").alias(c) for c in CURRENT_COLUMNS
-                                          if c != "customer_id"])
+    current = current.select(*CURRENT_COLUMNS)
+    winners = (updates.groupBy("customer_id")
+               .agg(F.max(_winner_order(F.lit(1))).alias("w"))
+               .select("customer_id", *[F.col(f"w.{c}").alias(c) for c in CURRENT_COLUMNS
+                                        if c != "customer_id"]))
+    keys = winners.select("customer_id")
+    untouched = current.join(keys, "customer_id", "left_anti")
+    touched = current.join(keys, "customer_id", "left_semi")
+    rank = F.when(F.col("as_of").isNull(), 0).otherwise(1)
+    settled = (touched.select(*CURRENT_COLUMNS, rank.alias("_rank"))
+               .unionByName(winners.select(*CURRENT_COLUMNS, F.lit(1).alias("_rank")))
+               .groupBy("customer_id").agg(F.max(_winner_order(F.col("_rank"))).alias("w"))
+               .select("customer_id", *[F.col(f"w.{c}").alias(c) for c in CURRENT_COLUMNS
+                                        if c != "customer_id"]))
+    return untouched.unionByName(settled)
 
 
 def refresh_loan_book(book: DataFrame, updates: DataFrame) -> DataFrame:
