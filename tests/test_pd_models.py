@@ -37,9 +37,9 @@ def _newton_pds(data_dir, features, fraction):
     (pm.logistic_pd_run, models.LOGISTIC_FEATURES, 0.6),
     (pm.rated_pd_run, models.RATED_FEATURES, 0.7),
 ])
-def test_logistic_matches_newton(spark, sf001, job, features, fraction):
-    ref = _newton_pds(sf001, features, fraction)
-    got = job(spark, sf001).toPandas().set_index("customer_id")
+def test_logistic_matches_newton(spark, tables, job, features, fraction):
+    ref = _newton_pds(tables, features, fraction)
+    got = job(spark, tables).toPandas().set_index("customer_id")
     assert set(got.index) == set(ref.index)
     joined = got.join(ref[["pd_ref", "is_test"]], rsuffix="_ref")
     assert (joined["is_test"] == joined["is_test_ref"]).all()
