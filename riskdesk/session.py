@@ -11,6 +11,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -22,6 +23,8 @@ def build_session(app_name: str = "riskdesk", master: str | None = None,
     UTC. Adaptive execution is on so that joins against small dimension tables
     (prices, contracts) become broadcast joins only after their real size has
     been measured at run time, and so that skewed join keys are split.
+    Checkpoint files that cut the lineage of ranked inputs are removed once
+    the data that used them is released.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
