@@ -35,7 +35,8 @@ def priced_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_leg_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gas cash and fees of every leg."""
+    """Cash of every leg: gas bought (negative) or sold (positive) at the leg's price,
+    and the transport and injection or withdrawal fee charged on that leg."""
     return storage.leg_cash_flows(*_book(spark, data_dir))
 
 
