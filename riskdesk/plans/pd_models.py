@@ -28,7 +28,7 @@ def write_evaluation(test: DataFrame, out: str, label: str = models.LABEL,
         store.write_table(metrics.classification_report(test, label),
                           f"{out}/classification_report")
     store.write_table(metrics.accuracy(test, label), f"{out}/accuracy")
-    points = metrics.roc_points(test, label)
+    points = metrics.roc_points(test, label).checkpoint()
     store.write_table(metrics.curve_from_points(points), f"{out}/roc_curve")
     store.write_table(metrics.auc_from_points(points), f"{out}/roc_auc")
 

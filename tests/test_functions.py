@@ -240,3 +240,13 @@ def test_feature_frame_leaves_out_key_and_label(spark):
     df = spark.createDataFrame([(1, "P", 2, 3.0, 0)],
                                "customer_id long, portfolio string, lines int, amt double, default int")
     assert models.feature_frame(df) == ["lines", "amt"]
+
+
+def test_ranked_metrics_on_empty_input(spark):
+    empty = spark.createDataFrame([], "pd double, default int")
+    row = metrics.roc_auc(empty).first()
+    assert row["positives"] == 0 and row["negatives"] == 0 and row["auc"] is None
+    curve = metrics.roc_curve(empty).collect()
+    assert [(r["threshold"], r["fpr"], r["tpr"]) for r in curve] == [(None, 0.0, 0.0)]
+    stats = profiling.summary_stats(spark.createDataFrame([], "x double"), ["x"]).first()
+    assert stats["n"] == 0 and stats["q50"] is None and stats["mean"] is None
