@@ -106,13 +106,16 @@ def rank_by_loss(losses: DataFrame) -> DataFrame:
 
 def top_loss_drivers(losses: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest expected losses with their share and running share of
-    the book total (null shares when the total is 0)."""
-    total = losses.agg(F.sum("expected_loss").alias("total"))
+    the book total (null shares when the total is 0).
+
+    The top ``k`` rows come from a top-k sort (``TakeOrderedAndProject``); the
+    book total is a scalar subquery computed once.
+    """
+    total = losses.agg(F.sum("expected_loss")).scalar()
     top = losses.orderBy(F.col("expected_loss").desc(), F.col("customer_id").asc()).limit(k)
     order = Window.orderBy(F.col("expected_loss").desc(), F.col("customer_id").asc())
-    share = F.when(F.col("total") != 0, F.col("expected_loss") / F.col("total"))
-    return (top.crossJoin(F.broadcast(total))
-            .withColumn("loss_rank", F.row_number().over(order).cast("int"))
+    share = F.when(total != 0, F.col("expected_loss") / total)
+    return (top.withColumn("loss_rank", F.row_number().over(order).cast("int"))
             .withColumn("share", share)
             .withColumn("cumulative_share", F.sum("share").over(
                 order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -106,7 +106,13 @@ def running_totals(df: DataFrame, value_col: str, sum_cols: Sequence[str],
     value_order = F.col(value_col).desc() if descending else F.col(value_col).asc()
     inside = (Window.partitionBy(*parts, "_bucket").orderBy(value_order, *(order or []))
               .rowsBetween(Window.unboundedPreceding, -1))
-    joined = keyed.join(offsets, [*parts, "_bucket"])
+    renamed = offsets.select(*[F.col(c).alias(f"_part_{i}") for i, c in enumerate(parts)],
+                             F.col("_bucket").alias("_part_bucket"),
+                             *[f"_offset_{c}" for c in sum_cols])
+    cond = keyed["_bucket"] == renamed["_part_bucket"]
+    for i, c in enumerate(parts):
+        cond = cond & keyed[c].eqNullSafe(renamed[f"_part_{i}"])
+    joined = keyed.join(renamed, cond)
     return joined.select(
         *df.columns,
         *[(F.col(f"_offset_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_before")

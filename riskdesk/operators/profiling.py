@@ -177,7 +177,11 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
 
 def joint_distribution(df: DataFrame, x: str, y: str, bins: int = 30) -> DataFrame:
     """Counts on a ``bins`` x ``bins`` grid of ``x`` against ``y`` plus both
-    marginals (a null bin marks the margin), over rows where both are non-null."""
+    marginals (a null bin marks the margin), over rows where both are non-null.
+
+    The axis edges are scalar subqueries over one aggregation, computed once;
+    the grid and both margins come from one ``cube`` aggregation.
+    """
     both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()) \
         .select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     stats = both.agg(F.min("x").alias("xlo"), F.max("x").alias("xhi"),
@@ -185,9 +189,11 @@ def joint_distribution(df: DataFrame, x: str, y: str, bins: int = 30) -> DataFra
     xlo, xw = _edges(F.col("xlo"), F.col("xhi"), bins)
     ylo, yw = _edges(F.col("ylo"), F.col("yhi"), bins)
     edges = stats.select(xlo.alias("xl"), xw.alias("xw"), ylo.alias("yl"), yw.alias("yw"))
-    binned = both.crossJoin(F.broadcast(edges)).select(
-        bin_index(F.col("x"), F.col("xl"), F.col("xw"), bins).alias("xb"),
-        bin_index(F.col("y"), F.col("yl"), F.col("yw"), bins).alias("yb"))
+    binned = both.select(
+        bin_index(F.col("x"), edges.select("xl").scalar(), edges.select("xw").scalar(),
+                  bins).alias("xb"),
+        bin_index(F.col("y"), edges.select("yl").scalar(), edges.select("yw").scalar(),
+                  bins).alias("yb"))
     cube = binned.cube("xb", "yb").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
     return cube.where(F.col("g") != 3).select(F.col("xb").alias(f"{x}_bin"),
                                               F.col("yb").alias(f"{y}_bin"), "n")

@@ -26,7 +26,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     In local mode, when the setting is absent, a new temporary folder is made and
     registered as the checkpoint folder, as tests do.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):

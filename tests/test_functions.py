@@ -250,3 +250,12 @@ def test_ranked_metrics_on_empty_input(spark):
     assert [(r["threshold"], r["fpr"], r["tpr"]) for r in curve] == [(None, 0.0, 0.0)]
     stats = profiling.summary_stats(spark.createDataFrame([], "x double"), ["x"]).first()
     assert stats["n"] == 0 and stats["q50"] is None and stats["mean"] is None
+
+
+def test_running_totals_keep_null_partitions(spark):
+    from riskdesk.operators.ordered import running_totals
+    df = spark.createDataFrame([(None, 1.0, 2), (None, 2.0, 3), ("a", 1.0, 5)],
+                               "g string, v double, w int")
+    got = {(r["g"], r["v"]): r["w_before"] for r in
+           running_totals(df, "v", ["w"], partition_cols=["g"]).collect()}
+    assert got == {(None, 1.0): 0, (None, 2.0): 2, ("a", 1.0): 0}
