@@ -12,6 +12,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -24,7 +26,9 @@ def build_session(app_name: str = "riskdesk", master: str | None = None,
     (prices, contracts) become broadcast joins only after their real size has
     been measured at run time, and so that skewed join keys are split.
     Checkpoint files that cut the lineage of ranked inputs are removed once
-    the data that used them is released.
+    the data that used them is released. Streaming state (the latest row per
+    borrower or per quote) lives in RocksDB, which keeps large state off the
+    JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
