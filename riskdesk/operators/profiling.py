@@ -3,8 +3,9 @@ joint distributions and correlations.
 
 Every operator is a grouped or global aggregation that Spark runs as partial
 aggregates in each task followed by a small final merge. Histograms first
-compute their edges in a one-row aggregate and attach them with a cross join
-to that single row, so no bin boundary passes through the driver.
+compute their edges in an aggregate with one row per histogram and attach them
+by a broadcast join on the histogram's keys (or as scalar subqueries when
+there is a single histogram), so no bin boundary passes through the driver.
 """
 
 from __future__ import annotations
