@@ -78,11 +78,9 @@ def model_auc_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean pd against observed default rate per rating."""
-    return credit.rating_calibration(credit.with_rating(
-        _scored_labelled(spark, data_dir).drop("portfolio").join(
-            read_raw(spark, data_dir, "loan_book").select("customer_id", "fico_score"),
-            "customer_id")))
+    """Mean pd against observed default rate per rating (one join of the book
+    with the primary model's scores)."""
+    return credit.rating_calibration(_losses(spark, data_dir))
 
 
 def pd_classes(spark: SparkSession, data_dir: str) -> DataFrame:
