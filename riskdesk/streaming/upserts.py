@@ -19,6 +19,8 @@ source, written by the file sink, which commits each batch exactly once.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +32,27 @@ from riskdesk.sources import store
 from riskdesk.sources.tables import LOAN_BOOK_COLUMNS, SCHEMAS
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start stateful queries with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions when it first starts
+    (later restarts keep the number recorded in its checkpoint), so it is chosen
+    on purpose rather than inherited from whatever the session uses for batch
+    shuffles. The default is the cluster's default parallelism, one state
+    partition per core. The session setting is restored once the query has
+    started.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder`` with its fixed schema.
@@ -79,7 +102,8 @@ def _empty_like(spark: SparkSession, batch: DataFrame) -> DataFrame:
 
 
 def start_price_stream(spark: SparkSession, source: DataFrame, out_dir: str,
-                       available_now: bool = True) -> list[StreamingQuery]:
+                       available_now: bool = True,
+                       partitions: int | None = None) -> list[StreamingQuery]:
     """Keep ``out_dir/prices`` (versions) current from a stream of raw quote rows
     and append rejected rows to ``out_dir/quarantine``."""
     validated = price_source.validate_price_marks(source)
@@ -94,11 +118,12 @@ def start_price_stream(spark: SparkSession, source: DataFrame, out_dir: str,
     if available_now:
         rejects = rejects.trigger(availableNow=True)
         upsert = upsert.trigger(availableNow=True)
-    return [rejects.start(f"{out_dir}/quarantine"), upsert.start()]
+    with state_partitions(spark, partitions):
+        return [rejects.start(f"{out_dir}/quarantine"), upsert.start()]
 
 
 def start_loan_stream(spark: SparkSession, book: DataFrame, source: DataFrame, out_dir: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Keep ``out_dir/loans`` (versions) equal to the loan book with every update
     that has arrived applied: per borrower the latest ``as_of``, ties to the
     larger ``batch_id``; late older rows never replace newer ones."""
@@ -117,12 +142,14 @@ def start_loan_stream(spark: SparkSession, book: DataFrame, source: DataFrame, o
              .foreachBatch(_snapshot_writer(f"{out_dir}/loans", ["customer_id"], initial)))
     if available_now:
         query = query.trigger(availableNow=True)
-    return query.start()
+    with state_partitions(spark, partitions):
+        return query.start()
 
 
 def start_score_loss_stream(spark: SparkSession, book: DataFrame, source: DataFrame,
                             out_dir: str, model: str = credit.PRIMARY_MODEL,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            partitions: int | None = None) -> StreamingQuery:
     """Keep the latest score per borrower of ``model`` in ``out_dir/scores`` and
     expected loss per portfolio in ``out_dir/portfolio_loss`` (both versioned).
 
@@ -152,7 +179,8 @@ def start_score_loss_stream(spark: SparkSession, book: DataFrame, source: DataFr
                                             after=totals)))
     if available_now:
         query = query.trigger(availableNow=True)
-    return query.start()
+    with state_partitions(spark, partitions):
+        return query.start()
 
 
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
