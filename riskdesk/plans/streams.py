@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskdesk.operators import credit
+from riskdesk.sources import prices as price_source
+from riskdesk.sources import loans as loan_source
 from riskdesk.sources import store
 from riskdesk.sources.tables import read_raw
 from riskdesk.streaming import upserts
@@ -18,24 +21,30 @@ from riskdesk.streaming import upserts
 def stream_price_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed month-end price table maintained from streamed quote rows."""
     out = store.new_run_dir(spark, "stream_price_marks")
+    raw = read_raw(spark, data_dir, "price_marks")
     upserts.run_to_end(upserts.start_price_stream(
         spark, upserts.read_stream(spark, data_dir, "price_marks"), out))
-    return upserts.latest_snapshot(spark, f"{out}/prices")
+    current = upserts.latest_snapshot(spark, f"{out}/prices")
+    return current if current is not None else price_source.price_table(raw.limit(0))
 
 
 def stream_loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current loan book maintained from streamed update rows."""
     out = store.new_run_dir(spark, "stream_loan_updates")
+    book = read_raw(spark, data_dir, "loan_book")
     upserts.run_to_end(upserts.start_loan_stream(
-        spark, read_raw(spark, data_dir, "loan_book"),
-        upserts.read_stream(spark, data_dir, "loan_updates"), out))
-    return upserts.latest_snapshot(spark, f"{out}/loans")
+        spark, book, upserts.read_stream(spark, data_dir, "loan_updates"), out))
+    current = upserts.latest_snapshot(spark, f"{out}/loans")
+    return current if current is not None else loan_source.merge_updates(
+        book, read_raw(spark, data_dir, "loan_updates").limit(0))
 
 
 def stream_portfolio_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected loss per portfolio maintained from streamed scores."""
     out = store.new_run_dir(spark, "stream_portfolio_expected_loss")
+    book = read_raw(spark, data_dir, "loan_book")
     upserts.run_to_end(upserts.start_score_loss_stream(
-        spark, read_raw(spark, data_dir, "loan_book"),
-        upserts.read_stream(spark, data_dir, "pd_scores"), out))
-    return upserts.latest_snapshot(spark, f"{out}/portfolio_loss")
+        spark, book, upserts.read_stream(spark, data_dir, "pd_scores"), out))
+    current = upserts.latest_snapshot(spark, f"{out}/portfolio_loss")
+    return current if current is not None else credit.portfolio_loss(credit.scored_book(
+        book, read_raw(spark, data_dir, "pd_scores").limit(0)))

@@ -57,14 +57,17 @@ def read_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder`` with its fixed schema.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up as
-    they appear.
+    When ``<folder>/<table>.parquet`` is a directory (a table written by Spark),
+    every Parquet file in it is streamed as it appears. Otherwise files of
+    ``folder`` named ``<table>.parquet`` or ``<table>-*.parquet`` are.
     """
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}"))
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    table_dir = f"{folder.rstrip('/')}/{table}.parquet"
+    if store.is_directory(spark, table_dir):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(table_dir)
+    return reader.option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}").parquet(folder)
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:

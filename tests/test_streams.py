@@ -84,3 +84,31 @@ def test_score_stream_with_restart(spark, sf001, tmp_path):
 def test_stream_jobs_equal_batch(spark, tables, job, sql, key):
     from riskdesk.plans import streams
     assert_same(getattr(streams, job)(spark, tables), sql, tables, key)
+
+
+def test_stream_jobs_read_tables_written_as_folders(spark, sf0001, tmp_path):
+    from riskdesk.plans import streams
+    from riskdesk.sources import loans as ls
+    folder = str(tmp_path / "tables")
+    for t in ("loan_book", "loan_updates", "pd_scores", "price_marks"):
+        read_raw(spark, sf0001, t).repartition(3).write.parquet(f"{folder}/{t}.parquet")
+    current = streams.stream_loan_updates(spark, folder)
+    batch = ls.refresh_loan_book(read_raw(spark, sf0001, "loan_book"),
+                                 read_raw(spark, sf0001, "loan_updates"))
+    assert current.count() == batch.count()
+    assert current.exceptAll(batch).count() == 0
+    assert streams.stream_price_marks(spark, folder).count() > 0
+    assert streams.stream_portfolio_expected_loss(spark, folder).count() > 0
+
+
+def test_stream_jobs_with_no_rows(spark, sf0001, tmp_path):
+    from riskdesk.plans import streams
+    folder = str(tmp_path / "tables")
+    for t in ("loan_book", "loan_updates", "pd_scores", "price_marks"):
+        df = read_raw(spark, sf0001, t)
+        (df if t == "loan_book" else df.limit(0)).write.parquet(f"{folder}/{t}.parquet")
+    assert streams.stream_price_marks(spark, folder).count() == 0
+    current = streams.stream_loan_updates(spark, folder)
+    assert current.count() == read_raw(spark, sf0001, "loan_book").count()
+    assert current.where("as_of IS NOT NULL").count() == 0
+    assert streams.stream_portfolio_expected_loss(spark, folder).count() == 0
