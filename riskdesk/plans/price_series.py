@@ -12,7 +12,14 @@ from riskdesk.sources.tables import read_raw
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_source.price_table(read_raw(spark, data_dir, "price_marks"))
+    """The typed price table, materialised once in the checkpoint folder.
+
+    It is far smaller than the raw quotes (one row per series and date) and
+    most jobs use it in several branches, so it is computed once and read back
+    instead of validating the raw quotes again in each branch.
+    """
+    store.checkpoint_root(spark)
+    return price_source.price_table(read_raw(spark, data_dir, "price_marks")).checkpoint()
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
