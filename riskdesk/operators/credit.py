@@ -53,19 +53,24 @@ def latest_scores(scores: DataFrame) -> DataFrame:
                     usable.alias("usable"))
 
 
-def attach_scores(loans: DataFrame, scores: DataFrame) -> DataFrame:
+def attach_scores(loans: DataFrame, scores: DataFrame,
+                  latest: DataFrame | None = None) -> DataFrame:
     """Each loan beside its usable latest score, per model: customer_id, model,
     portfolio, default (possibly null), pd, scored_at. Scores of unknown
-    borrowers are dropped."""
-    usable = latest_scores(scores).where("usable").drop("usable")
+    borrowers are dropped. ``latest`` is ``latest_scores(scores)`` when the
+    caller already has it."""
+    latest = latest_scores(scores) if latest is None else latest
+    usable = latest.where("usable").drop("usable")
     return usable.join(loans.select("customer_id", "portfolio", "default"), "customer_id") \
         .select("customer_id", "model", "portfolio", "default", "pd", "scored_at")
 
 
-def score_exceptions(loans: DataFrame, scores: DataFrame) -> DataFrame:
+def score_exceptions(loans: DataFrame, scores: DataFrame,
+                     latest: DataFrame | None = None) -> DataFrame:
     """Latest scores that cannot be used: unknown borrower or unusable value."""
+    latest = latest_scores(scores) if latest is None else latest
     known = loans.select("customer_id", F.lit(True).alias("known"))
-    return (latest_scores(scores).join(known, "customer_id", "left")
+    return (latest.join(known, "customer_id", "left")
             .where(F.col("known").isNull() | ~F.col("usable"))
             .select("customer_id", "model", "pd", "scored_at",
                     F.when(F.col("known").isNull(), "unknown_borrower")

@@ -33,14 +33,17 @@ def _losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest usable score per borrower and model beside the loan and its label.
 
-    Also writes a report of latest scores that name unknown borrowers or hold
-    unusable values, then returns the attached scores.
+    The latest score per borrower and model is written once and read back for
+    both outputs: a report of latest scores that name unknown borrowers or hold
+    unusable values, and the attached scores that are returned.
     """
     loans = read_raw(spark, data_dir, "loan_book")
     scores = read_raw(spark, data_dir, "pd_scores")
     out = store.new_run_dir(spark, "attach_scores")
-    store.write_table(credit.score_exceptions(loans, scores), f"{out}/exceptions")
-    return credit.attach_scores(loans, scores)
+    store.write_table(credit.latest_scores(scores), f"{out}/latest_scores")
+    latest = spark.read.parquet(f"{out}/latest_scores")
+    store.write_table(credit.score_exceptions(loans, scores, latest), f"{out}/exceptions")
+    return credit.attach_scores(loans, scores, latest)
 
 
 def expected_loss_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +60,14 @@ def rank_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_loss_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest expected losses with their share of the book total."""
-    return credit.top_loss_drivers(_losses(spark, data_dir), 10)
+    """The ten largest expected losses with their share of the book total.
+
+    The scored book feeds both the total and the top ten, so it is materialised
+    once with ``checkpoint()`` rather than joined and scored twice.
+    """
+    store.checkpoint_root(spark)
+    losses = _losses(spark, data_dir).select("customer_id", "portfolio", "expected_loss")
+    return credit.top_loss_drivers(losses.checkpoint(), 10)
 
 
 def portfolio_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
