@@ -108,10 +108,15 @@ def summary_stats(df: DataFrame, columns: Sequence[str], exact: bool = True,
             .select("column_name", "n", "mean", "stddev", "min", "q25", "q50", "q75", "max"))
 
 
-def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
-    """Rows per non-null value of ``col``."""
-    return df.where(F.col(f"`{col}`").isNotNull()).groupBy(f"`{col}`").agg(
+def value_counts(df: DataFrame, col: str, name: str = "n",
+                 largest_first: bool = False) -> DataFrame:
+    """Rows per non-null value of ``col``; ``largest_first`` sorts by count,
+    descending, ties by value (a range-partitioned sort of the counts)."""
+    counts = df.where(F.col(f"`{col}`").isNotNull()).groupBy(f"`{col}`").agg(
         F.count(F.lit(1)).alias(name))
+    if largest_first:
+        counts = counts.orderBy(F.col(name).desc(), F.col(f"`{col}`").asc())
+    return counts
 
 
 def label_cohort(df: DataFrame, value: int, label: str = "default") -> DataFrame:

@@ -259,3 +259,9 @@ def test_running_totals_keep_null_partitions(spark):
     got = {(r["g"], r["v"]): r["w_before"] for r in
            running_totals(df, "v", ["w"], partition_cols=["g"]).collect()}
     assert got == {(None, 1.0): 0, (None, 2.0): 2, ("a", 1.0): 0}
+
+
+def test_value_counts_largest_first(spark):
+    df = _col(spark, [1, 2, 2, 3, 3, 3, None], "int")
+    got = [(r["x"], r["n"]) for r in profiling.value_counts(df, "x", largest_first=True).collect()]
+    assert got == [(3, 3), (2, 2), (1, 1)]
