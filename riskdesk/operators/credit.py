@@ -99,12 +99,11 @@ def scored_book(loans: DataFrame, scores: DataFrame, model: str = PRIMARY_MODEL)
 def rank_by_loss(losses: DataFrame) -> DataFrame:
     """Rank 1..n by descending expected loss, ties to the smaller customer_id.
 
-    Ranks come from exact running counts over expected-loss buckets, so the
-    whole book is never sorted in one task.
+    Ranks come from exact running counts over ranges of (loss, customer), so the
+    whole book is never sorted in one task, however many loans have equal losses.
     """
     ones = losses.select("customer_id", "expected_loss", F.lit(1).alias("one"))
-    ranked = running_totals(ones, "expected_loss", ["one"], descending=True,
-                            order=[F.col("customer_id").asc()])
+    ranked = running_totals(ones, [F.col("expected_loss").desc(), F.col("customer_id")], ["one"])
     return ranked.select("customer_id", "expected_loss",
                          (F.col("one_before") + 1).cast("bigint").alias("loss_rank"))
 

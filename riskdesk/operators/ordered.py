@@ -4,116 +4,62 @@ A window ordered over a whole table (``Window.orderBy(x)`` with no partition)
 moves every row to one task. Ranks, cumulative counts, exact quantiles and
 exact ROC curves all need such totals, so they use this two-level scheme:
 
-1. The input is materialised once with ``checkpoint()`` in the shared
-   checkpoint folder, so the steps below read it instead of recomputing it.
-   The ordering value is cut into ranges at approximate quantiles
-   (``approxQuantile``, a bounded list of cut points computed once, so every
-   re-execution assigns rows to the same range). The number of ranges grows
-   with the row count, keeping each range near ``ROWS_PER_BUCKET`` rows at
-   most. Equal values always share a range.
-2. Totals per (partition, bucket) are a small table of at most
-   ``buckets`` rows per partition; a window over it gives each bucket the
-   sum of all earlier buckets.
-3. Inside each bucket an ordinary window adds the earlier rows of that bucket.
-
-The result is exact; only the bucket sizes are approximate.
+1. The rows are dealt into ranges of the full order, tie-breakers included, so
+   equal values can lie in several ranges. The number of ranges grows with the
+   rows. Each row's range is recorded and the result is written with
+   ``checkpoint()``, since Spark may choose other bounds when it deals them again.
+2. A group that spans several ranges gets the totals of its earlier ranges. There
+   are at most as many such (group, range) rows as twice the number of ranges.
+3. Inside each range an ordinary window adds the earlier rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskdesk.sources.store import checkpoint_root
 
-DEFAULT_BUCKETS = 256
-MAX_BUCKETS = 8192
-ROWS_PER_BUCKET = 1_000_000
-_TREE_LIMIT = 511
-
-
-def _bucket_expr(value: Column, cuts: list[float]) -> Column:
-    """Number of cut points ``<= value``, as a balanced tree of comparisons
-    (depth log2 of the cut count), which whole-stage code generation compiles."""
-    def count_at_most(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value >= F.lit(float(cuts[mid])), count_at_most(mid + 1, hi)) \
-            .otherwise(count_at_most(lo, mid))
-    return count_at_most(0, len(cuts))
-
-
-def bucket_count(rows: int) -> int:
-    """Ranges for ``rows`` rows: at least ``DEFAULT_BUCKETS``, about
-    ``ROWS_PER_BUCKET`` rows each, at most ``MAX_BUCKETS``."""
-    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-rows // ROWS_PER_BUCKET))))
+ROWS_PER_RANGE = 500_000
 
 
-def _with_bucket(df: DataFrame, value_col: str, cuts: list[float], name: str) -> DataFrame:
-    if len(cuts) <= _TREE_LIMIT:
-        return df.withColumn(name, _bucket_expr(F.col(value_col), cuts).cast("int"))
-    splits = [float("-inf")] + cuts + [float("inf")]
-    tmp = f"{name}_value"
-    return (Bucketizer(splits=splits, inputCol=tmp, outputCol=name)
-            .transform(df.withColumn(tmp, F.col(value_col).cast("double")))
-            .withColumn(name, F.col(name).cast("int")).drop(tmp))
+def in_ranges(df: DataFrame, order: Sequence[Column], rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """``df`` dealt into ranges of ``order``, with the number of each row's range in ``_range``."""
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    ranges = max(1, -(-df.count() // rows_per_range))
+    return (df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+            .checkpoint(eager=True))
 
 
-def bucket_cuts(df: DataFrame, value_col: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
-    """Approximate quantile cut points of ``value_col`` (at most ``buckets - 1``)."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double"))) \
-        .approxQuantile(value_col, probs, 1.0 / (4 * buckets))
-    return sorted(set(float(c) for c in cuts))
-
-
-def running_totals(df: DataFrame, value_col: str, sum_cols: Sequence[str],
-                   partition_cols: Sequence[str] = (), order: Sequence[Column] | None = None,
-                   descending: bool = False, buckets: int | None = None,
-                   cuts: list[float] | None = None, materialize: bool = True) -> DataFrame:
+def running_totals(df: DataFrame, order: Sequence[Column], sum_cols: Sequence[str],
+                   partition_cols: Sequence[str] = (),
+                   rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``<c>_before`` for each ``c`` of ``sum_cols``: the sum of ``c`` over the
-    rows of the same partition that come strictly earlier in the order.
+    rows of the same partition that come earlier in ``order``.
 
-    The order is ``value_col`` (ascending, or descending when ``descending``),
-    then ``order`` (extra Columns breaking ties); without ``order`` rows with an
-    equal value are not ordered among themselves, so callers give one row per
-    value. ``value_col`` must be non-null and numeric.
+    Rows that are equal in ``order`` are not ordered among themselves, so callers
+    give tie-breakers or one row per value. Nulls and NaN sort as in ``orderBy``.
     """
     parts = list(partition_cols)
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    if cuts is None:
-        if buckets is None:
-            buckets = bucket_count(df.count()) if materialize else DEFAULT_BUCKETS
-        cuts = bucket_cuts(df, value_col, buckets)
-    keyed = _with_bucket(df, value_col, cuts, "_bucket")
-    if descending:
-        keyed = keyed.withColumn("_bucket", F.lit(len(cuts)) - F.col("_bucket"))
-    totals = keyed.groupBy(*parts, "_bucket").agg(
-        *[F.sum(c).alias(f"_total_{c}") for c in sum_cols])
-    earlier = (Window.partitionBy(*parts).orderBy("_bucket")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*parts, "_bucket", *[
-        F.coalesce(F.sum(f"_total_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}")
-        for c in sum_cols])
-    value_order = F.col(value_col).desc() if descending else F.col(value_col).asc()
-    inside = (Window.partitionBy(*parts, "_bucket").orderBy(value_order, *(order or []))
-              .rowsBetween(Window.unboundedPreceding, -1))
-    renamed = offsets.select(*[F.col(c).alias(f"_part_{i}") for i, c in enumerate(parts)],
-                             F.col("_bucket").alias("_part_bucket"),
-                             *[f"_offset_{c}" for c in sum_cols])
-    cond = keyed["_bucket"] == renamed["_part_bucket"]
+    ranged = in_ranges(df, [*[F.col(c) for c in parts], *order], rows_per_range)
+    totals = ranged.groupBy(*parts, "_range").agg(*[F.sum(c).alias(f"_total_{c}") for c in sum_cols])
+    group = Window.partitionBy(*parts)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(c).alias(f"_part_{i}") for i, c in enumerate(parts)], F.col("_range").alias("_part_range"),
+        F.min("_range").over(group).alias("_first_range"),
+        *[F.sum(f"_total_{c}").over(earlier).alias(f"_offset_{c}") for c in sum_cols],
+    ).where("_part_range > _first_range")
+    cond = ranged["_range"] == offsets["_part_range"]
     for i, c in enumerate(parts):
-        cond = cond & keyed[c].eqNullSafe(renamed[f"_part_{i}"])
-    joined = keyed.join(renamed, cond)
-    return joined.select(
+        cond = cond & ranged[c].eqNullSafe(offsets[f"_part_{i}"])
+    inside = (Window.partitionBy(*parts, "_range").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    zero = F.lit(0)
+    return ranged.join(offsets, cond, "left").select(
         *df.columns,
-        *[(F.col(f"_offset_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_before")
+        *[(F.coalesce(f"_offset_{c}", zero) + F.coalesce(F.sum(c).over(inside), zero)).alias(f"{c}_before")
           for c in sum_cols])

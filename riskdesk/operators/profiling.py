@@ -71,7 +71,7 @@ def exact_quartiles(df: DataFrame, columns: Sequence[str],
     """
     values = (_long_values(df, columns).groupBy("column_name", "value")
               .agg(F.count(F.lit(1)).alias("cnt")))
-    ranked = running_totals(values, "value", ["cnt"], partition_cols=["column_name"])
+    ranked = running_totals(values, [F.col("value")], ["cnt"], partition_cols=["column_name"])
     sizes = values.groupBy("column_name").agg(F.sum("cnt").alias("n"))
     with_n = ranked.join(sizes, "column_name")
     aggs, holds = [], []

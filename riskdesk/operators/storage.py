@@ -162,7 +162,7 @@ def inventory_check(legs: DataFrame, contracts: DataFrame) -> DataFrame:
     """Running inventory after each dated leg of a known contract, in
     (leg_date, leg_no) order, flagged when above capacity or below zero.
 
-    The running sum uses exact bucketed running totals partitioned by contract,
+    The running sum uses exact running totals partitioned by contract,
     so even a contract holding a large share of all legs is split across date
     ranges instead of landing in one window task.
     """
@@ -170,10 +170,9 @@ def inventory_check(legs: DataFrame, contracts: DataFrame) -> DataFrame:
     moved = (F.when(F.col("side") == INJECT, F.col("injection_rate"))
              .when(F.col("side") == WITHDRAW, -F.col("withdrawal_rate")).otherwise(0))
     dated = (distinct_legs(legs).where(F.col("leg_date").isNotNull()).join(terms, "contract_id")
-             .withColumn("moved", moved.cast("bigint"))
-             .withColumn("day", F.unix_date("leg_date")))
-    running = running_totals(dated, "day", ["moved"], partition_cols=["contract_id"],
-                             order=[F.col("leg_no").asc()])
+             .withColumn("moved", moved.cast("bigint")))
+    running = running_totals(dated, [F.col("leg_date"), F.col("leg_no")], ["moved"],
+                             partition_cols=["contract_id"])
     return (running.withColumn("inventory_after",
                                (F.col("moved_before") + F.col("moved")).cast("bigint"))
             .select("contract_id", "leg_no", "side", "leg_date", "inventory_after",

@@ -174,8 +174,8 @@ def test_exact_quartiles_match_numpy(spark, values):
         assert math.isclose(row[name], float(np.quantile(values, p)), abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("buckets", [1, 7, 1500])
-def test_running_totals_match_brute_force(spark, buckets):
+@pytest.mark.parametrize("rows_per_range", [10**6, 30, 1])
+def test_running_totals_match_brute_force(spark, rows_per_range):
     from riskdesk.operators.ordered import running_totals
     import random
     rng = random.Random(7)
@@ -183,20 +183,29 @@ def test_running_totals_match_brute_force(spark, buckets):
     rows = [(g, float(rng.choice([0.5] * 20 + list(range(40)))), rng.randint(0, 3))
             for g in ("a", "b") for _ in range(300)]
     df = spark.createDataFrame(rows, "g string, v double, w int")
-    got = (running_totals(df.groupBy("g", "v").agg(F.sum("w").alias("w")), "v", ["w"],
-                          partition_cols=["g"], buckets=buckets)
-           .collect())
+    got = running_totals(df.groupBy("g", "v").agg(F.sum("w").alias("w")), [F.col("v")], ["w"],
+                         partition_cols=["g"], rows_per_range=rows_per_range).collect()
     for r in got:
         want = sum(w for g, v, w in rows if g == r["g"] and v < r["v"])
         assert r["w_before"] == want
 
 
-def test_running_totals_with_many_cut_points(spark):
+@pytest.mark.parametrize("rows_per_range", [2000, 2])
+def test_running_totals_place_nan_alike_in_few_and_many_ranges(spark, rows_per_range):
     from riskdesk.operators.ordered import running_totals
-    df = spark.range(0, 3000).select((F.col("id") * 7 % 3000).cast("double").alias("v"),
-                                     F.lit(1).alias("one"))
-    got = running_totals(df, "v", ["one"], buckets=1200, descending=True).collect()
-    assert all(r["one_before"] == 2999 - int(r["v"]) for r in got)
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") == 0, F.lit(float("nan"))).otherwise(F.col("id") * 7 % 3000).alias("v"),
+        F.lit(1).alias("one"))
+    got = running_totals(df, [F.col("v").desc()], ["one"], rows_per_range=rows_per_range).collect()
+    assert len(got) == 3000
+    assert all(r["one_before"] == (0 if r["v"] != r["v"] else 3000 - int(r["v"])) for r in got)
+
+
+def test_a_value_of_a_third_of_the_rows_is_split(spark):
+    from riskdesk.operators.ordered import in_ranges
+    df = spark.range(0, 3000).select("id", F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id")).alias("v"))
+    ranges = in_ranges(df, [F.col("v"), F.col("id")], rows_per_range=150).where("v = 5").groupBy("_range").count()
+    assert ranges.count() >= 6 and ranges.agg(F.max("count")).first()[0] < 400
 
 
 def test_cohort_filters_split_the_labelled_rows(spark):
@@ -257,7 +266,7 @@ def test_running_totals_keep_null_partitions(spark):
     df = spark.createDataFrame([(None, 1.0, 2), (None, 2.0, 3), ("a", 1.0, 5)],
                                "g string, v double, w int")
     got = {(r["g"], r["v"]): r["w_before"] for r in
-           running_totals(df, "v", ["w"], partition_cols=["g"]).collect()}
+           running_totals(df, [F.col("v")], ["w"], partition_cols=["g"]).collect()}
     assert got == {(None, 1.0): 0, (None, 2.0): 2, ("a", 1.0): 0}
 
 
