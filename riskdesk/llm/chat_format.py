@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskdesk.llm.common import materialise
-from riskdesk.llm.tokens import TokenIds
+from riskdesk.llm.tokens import loaded_tokenizer
 
 MAX_TOKENS = 8192
 START, END = "<|im_start|>", "<|im_end|>"
@@ -125,7 +125,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, max_toke
                         ("conversations", pa.list_(pa.struct([("same", pa.string()), ("last_turn", pa.int32())])))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenIds(tokenizer_file)
+        tokens = loaded_tokenizer(tokenizer_file)
         number, open_ = TaskContext.get().partitionId() << 33, _Sequence()
         for batch in batches:
             for row in batch.to_pylist():
@@ -146,7 +146,7 @@ def read_conversations(sequences: DataFrame, tokenizer_file: str) -> DataFrame:
     turn), loss_chars and loss_sha256 (of all text under the loss mask) and formatted_chars.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = TokenIds(tokenizer_file).decode
+        decode = loaded_tokenizer(tokenizer_file).decode
         for batch in batches:
             for row in batch.to_pylist():
                 out = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -49,3 +50,9 @@ class TokenIds(dict):
 
     def decode(self, ids: list[int]) -> str:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
+
+
+@lru_cache(maxsize=1)
+def loaded_tokenizer(tokenizer_file: str) -> TokenIds:
+    """The tokenizer of this process, so that later tasks profit from what earlier ones met."""
+    return TokenIds(tokenizer_file)
