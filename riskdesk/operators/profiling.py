@@ -101,8 +101,12 @@ def summary_stats(df: DataFrame, columns: Sequence[str], exact: bool = True,
     if exact:
         quarts = exact_quartiles(df, columns).toDF("column_name", *names)
     else:
+        # percentile_approx(q) gives rank ceil(q * n), so ask for the middle of the wanted rank.
+        sizes = {r["column_name"]: r["n"] for r in moments.select("column_name", "n").collect() if r["n"]}
+        shares = {c: [(round(p * (n - 1)) + 0.5) / n for p in _QUARTILES] for c, n in sizes.items()}
+        own = [F.when(F.col("column_name") == c, F.percentile_approx("value", s, accuracy)) for c, s in shares.items()]
         quarts = (_long_values(df, columns).groupBy("column_name")
-                  .agg(F.percentile_approx("value", list(_QUARTILES), accuracy).alias("q"))
+                  .agg(F.coalesce(*own, F.lit(None).cast("array<double>")).alias("q"))
                   .select("column_name", *[F.col("q")[i].alias(n) for i, n in enumerate(names)]))
     return (moments.join(quarts, "column_name", "left")
             .select("column_name", "n", "mean", "stddev", "min", "q25", "q50", "q75", "max"))

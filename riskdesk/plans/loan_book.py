@@ -3,7 +3,7 @@ seeded hold-out split."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskdesk.functions import fico_rating, holdout_is_test
@@ -33,10 +33,11 @@ def ingest_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return loan_source.ingest_loan_book(spark, _loans(spark, data_dir), out)
 
 
-def refresh_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_loan_book(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Upsert every update batch into the current loan table, recording the
-    applied batches so a stopped run resumes where it left off."""
-    state = store.new_run_dir(spark, "refresh_loan_book")
+    applied batches. Given the state folder of an earlier run, stopped or finished, it
+    only applies the batches that are new or have grown since."""
+    state = state_dir or store.new_run_dir(spark, "refresh_loan_book")
     return loan_source.apply_update_batches(
         spark, _loans(spark, data_dir), read_raw(spark, data_dir, "loan_updates"), state)
 
@@ -179,14 +180,19 @@ def rating_default_rates_by_portfolio(spark: SparkSession, data_dir: str) -> Dat
 
 
 def fico_quantiles_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate credit-score deciles per portfolio (rank error under 0.01%)."""
-    loans = _loans(spark, data_dir).where(F.col("fico_score").isNotNull())
-    per = loans.groupBy("portfolio").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("fico_score", DECILES, 10000).alias("values"))
-    return per.select("portfolio", "n", F.posexplode("values").alias("i", "value")).select(
-        "portfolio", F.element_at(F.array(*[F.lit(p) for p in DECILES]), F.col("i") + 1).alias("p"),
-        "n", F.col("value").cast("int").alias("value"))
+    """Credit-score deciles per portfolio: the score at the rank nearest to p * (n - 1).
+
+    Loans are first counted per portfolio and score. Scores are whole numbers up to 999,
+    so the ordered windows see at most a thousand rows a portfolio."""
+    counts = (_loans(spark, data_dir).where(F.col("fico_score").isNotNull())
+              .groupBy("portfolio", "fico_score").agg(F.count(F.lit(1)).alias("loans")))
+    portfolio = Window.partitionBy("portfolio")
+    ranked = counts.select("portfolio", "fico_score", "loans", F.sum("loans").over(portfolio).alias("n"),
+                           F.sum("loans").over(portfolio.orderBy("fico_score")).alias("upto"))
+    rank = F.round(F.col("p") * (F.col("n") - 1))
+    return (ranked.withColumn("p", F.explode(F.array(*[F.lit(p) for p in DECILES])))
+            .where((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("loans")))
+            .select("portfolio", "p", "n", F.col("fico_score").cast("int").alias("value")))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

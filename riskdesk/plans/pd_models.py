@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskdesk.functions import classify
 from riskdesk.functions import round_half_even
 from riskdesk.operators import credit, metrics, models
 from riskdesk.sources import loans as loan_source
@@ -149,7 +150,9 @@ def score_refreshed_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_pd_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted PD model on the raw borrower measures (30% hold-out):
     saves the model, writes the hold-out reports and returns every eligible loan
-    with its pd, rounded pd, loss given default and expected loss."""
+    with its pd, rounded pd, loss given default and expected loss. Also writes the number
+    of loans in each predicted class, the ranked book, its total expected loss and the ten
+    borrowers with the largest."""
     out = store.new_run_dir(spark, "boosted_pd_run")
     data = models.persisted(_prepared(read_raw(spark, data_dir, "loan_book"),
                                       models.BOOSTED_FEATURES, 0.3))
@@ -163,4 +166,10 @@ def boosted_pd_run(spark: SparkSession, data_dir: str) -> DataFrame:
         data.unpersist()
     book = spark.read.parquet(f"{out}/book")
     write_evaluation(book.where("is_test"), out)
+    classes = book.groupBy(classify(F.col("pd_rounded"), 0.6).alias("predicted"))
+    store.write_table(classes.agg(F.count(F.lit(1)).alias("n")), f"{out}/class_counts")
+    store.write_table(credit.rank_by_loss(book), f"{out}/ranked_book")
+    store.write_table(book.agg(F.count(F.lit(1)).alias("loans"), F.sum("expected_loss").alias("expected_loss")),
+                      f"{out}/total_loss")
+    store.write_table(book.orderBy(F.desc("expected_loss"), "customer_id").limit(10), f"{out}/top_borrowers")
     return book.drop("default")

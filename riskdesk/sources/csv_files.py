@@ -31,13 +31,16 @@ def read_price_csv(spark: SparkSession, path: str, series_id: str,
 def read_quote_csv(spark: SparkSession, path: str, series_id: str,
                    date_column: str = "Dates", price_column: str = "Prices") -> DataFrame:
     """A ``Dates,Prices`` file as raw quote rows shaped like ``price_marks``, so it
-    can go through validation, quarantine and the typed price table."""
-    raw = _text_csv(spark, path)
+    can go through validation, quarantine and the typed price table.
+
+    A quote was received when its file was last changed, so reading an old file again
+    doesn't override a later correction."""
+    raw = _text_csv(spark, path).select("*", "_metadata.file_modification_time")
     return raw.select(F.lit(series_id).alias("series_id"), F.col(date_column).alias("dates"),
                       F.col(price_column).alias("prices"),
                       F.input_file_name().alias("source_file"),
                       F.lit(None).cast("int").alias("line_no"),
-                      F.current_timestamp().alias("received_at"))
+                      F.col("file_modification_time").alias("received_at"))
 
 
 def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:

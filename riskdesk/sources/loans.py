@@ -121,7 +121,8 @@ def apply_update_batches(spark: SparkSession, book: DataFrame, updates: DataFram
     The table is stored as numbered snapshots ``state_dir/current/v=<n>``; the
     batches already applied are listed in ``state_dir/applied``. A run merges
     only batches not yet listed into the newest complete snapshot, writes the
-    next snapshot, then records the batches. A run stopped anywhere resumes
+    next snapshot, then records the batches with their numbers of rows; a batch that has
+    other rows than recorded is merged again. A run stopped anywhere resumes
     from the last recorded batch: a snapshot written without its record is
     simply merged again, which the merge law makes harmless.
     """
@@ -130,16 +131,15 @@ def apply_update_batches(spark: SparkSession, book: DataFrame, updates: DataFram
             and store.path_exists(spark, f"{current_root}/{name}/_SUCCESS")]
     versions = sorted(int(name[2:]) for name in done)
     applied_path = f"{state_dir}/applied"
-    if store.path_exists(spark, applied_path):
-        applied = spark.read.parquet(applied_path)
-        pending = updates.join(applied, "batch_id", "left_anti")
-    else:
-        pending = updates
+    batches = updates.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    if store.path_exists(spark, f"{applied_path}/_SUCCESS"):
+        applied = spark.read.schema("batch_id string, applied_in int, rows long").parquet(applied_path)
+        batches = batches.join(applied, ["batch_id", "rows"], "left_anti")
+    pending = updates.join(batches, "batch_id", "left_semi")
     current = spark.read.parquet(f"{current_root}/v={versions[-1]}") if versions else book
     next_version = (versions[-1] + 1) if versions else 1
     target = f"{current_root}/v={next_version}"
     store.write_table(merge_updates(current, pending), target)
-    store.write_table(pending.select("batch_id").distinct()
-                      .withColumn("applied_in", F.lit(next_version)),
+    store.write_table(batches.select("batch_id", F.lit(next_version).alias("applied_in"), "rows"),
                       applied_path, mode="append")
     return spark.read.parquet(target)

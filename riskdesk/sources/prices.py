@@ -75,14 +75,8 @@ def ingest_price_marks(spark: SparkSession, raw: DataFrame, out_dir: str) -> Dat
 
     Writes ``out_dir/prices`` and ``out_dir/quarantine`` with overwrite, so a run
     restarted after a stop leaves exactly one copy of each row. Returns the
-    written price table.
+    written price table. The raw rows are read once for each table, not kept in memory.
     """
-    validated = validate_price_marks(raw).persist()
-    try:
-        store.write_table(validated.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
-                          f"{out_dir}/quarantine")
-        store.write_table(latest_quotes(validated.where(F.col("reason").isNull())),
-                          f"{out_dir}/prices")
-    finally:
-        validated.unpersist()
+    store.write_table(rejected_quotes(raw), f"{out_dir}/quarantine")
+    store.write_table(price_table(raw), f"{out_dir}/prices")
     return spark.read.parquet(f"{out_dir}/prices")

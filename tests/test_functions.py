@@ -274,3 +274,17 @@ def test_value_counts_largest_first(spark):
     df = _col(spark, [1, 2, 2, 3, 3, 3, None], "int")
     got = [(r["x"], r["n"]) for r in profiling.value_counts(df, "x", largest_first=True).collect()]
     assert got == [(3, 3), (2, 2), (1, 1)]
+
+
+def test_approximate_auc_with_crowded_scores(spark):
+    # made-up scores, all below 0.00001 and perfectly separating
+    df = spark.range(0, 2000).select((F.col("id") / 3e8).alias("pd"), (F.col("id") >= 1500).cast("int").alias("default"))
+    assert abs(metrics.roc_auc_binned(df).first()["auc"] - 1.0) <= 0.005
+
+
+@pytest.mark.parametrize("n", [1, 5, 42, 75, 99])
+def test_approximate_quartiles_of_few_values(spark, n):
+    df = spark.range(0, n).select(F.col("id").cast("double").alias("x"))
+    row = profiling.summary_stats(df, ["x"], exact=False).first()
+    for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+        assert abs(row[name] - p * (n - 1)) <= 0.5

@@ -1,3 +1,4 @@
+import os
 import datetime
 
 from pyspark.sql import functions as F
@@ -70,3 +71,33 @@ def test_golden_contract_is_worth_890000(spark):
     inventory = [r["inventory_after"] for r in
                  storage.inventory_check(legs, contracts).orderBy("leg_no").collect()]
     assert inventory == [500_000, 1_000_000, 1_500_000, 1_000_000, 500_000, 0]
+
+
+def test_grown_batches_and_half_written_records(spark, tmp_path):
+    """A stop during the first record, then a row that arrives late for an applied batch."""
+    from riskdesk.sources import store
+    from riskdesk.sources.loans import apply_update_batches
+    from riskdesk.sources.tables import read_raw
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    book, updates = read_raw(spark, data_dir, "loan_book"), read_raw(spark, data_dir, "loan_updates")
+    state = str(tmp_path / "state")
+    os.makedirs(f"{state}/applied/_temporary")
+    late = updates.orderBy("as_of", ascending=False).limit(1)
+    early = updates.exceptAll(late)
+    apply_update_batches(spark, book, early, state)
+    assert store.path_exists(spark, f"{state}/applied/_SUCCESS")
+    got = apply_update_batches(spark, book, updates, state)
+    want = apply_update_batches(spark, book, updates, str(tmp_path / "fresh"))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_old_price_file_read_again_keeps_the_correction(spark, tmp_path):
+    from riskdesk.sources.csv_files import read_quote_csv
+    from riskdesk.sources.prices import price_table
+    # made-up quotes: the second file corrects the first one
+    for name, price, when in (("old", "1.01E+01", 1_600_000_000), ("new", "1.05E+01", 1_600_100_000)):
+        path = tmp_path / f"{name}.csv"
+        path.write_text(f"Dates,Prices\n6/30/21,{price}\n")
+        os.utime(path, (when, when))
+    read = [read_quote_csv(spark, str(tmp_path / f"{n}.csv"), "NG") for n in ("old", "new", "old")]
+    assert price_table(read[0].unionByName(read[1]).unionByName(read[2])).first()["price"] == 10.5
