@@ -61,7 +61,7 @@ _EXAMPLES = (
     (1, "token = \"", "xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx"), (1, "api_key=", "WWWWWWWWWWWWWWWWWWWWWWWW"),
     (1, "secret: ", "xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx"), (1, "password ", "WwWw#wWwW#wW#WwWw"),
     (0, "pages ", "### - ####"), (0, "between ", "19## - 20##"), (0, "isbn ", "###-#-##-######-#"), (0, "on ", "20##-##-##"),
-    (0, "on ", "##/##/20##"), (0, "version ", "#.#.#.#####"), (0, "order ", "##########"), (0, "", "################"),
+    (0, "on ", "##/##/20##"), (0, "version ", "#.#.#.#####"), (0, "and ", "#.#.#.###"), (0, "", "##.##.#.##"), (0, "order ", "##########"), (0, "", "################"),
     (0, "total ", "### ### ###"), (0, "", "##########"), (0, "the ", "################"), (0, "invoice ", "########"),
     (0, "", "### ### ###"), (0, "we met at ", "wwww at wwwwww. ww"), (0, "they ", "wwwww at www. wwwww"),
     (0, "the ", "wwww at wwwwwww.wwww"), (0, "", "wwwwwwwwwwwwwwwwwwwwwww"), (0, "see ", "wwwwww-wwww-wwwwww-wwww"),
