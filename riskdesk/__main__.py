@@ -3,15 +3,18 @@
     python -m riskdesk list
     python -m riskdesk <job> <table folder> <output path> [--format parquet|csv]
                                                           [--master local[8]]
+                                                          [--state <folder>]
 
 The result is written with overwrite; jobs that keep tables of their own
 (ingestion, valuation, model runs, streams) also write those under
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``. The loan refresh and the streams keep their progress in the
+``--state`` folder; started again with the same one, they only process what is new.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from riskdesk.plans.catalog import JOBS
@@ -25,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None)
+    parser.add_argument("--state", help="folder in which a refresh or stream keeps its progress")
     args = parser.parse_args(argv)
     if args.job == "list":
         for name in JOBS:
@@ -33,8 +37,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data_dir or not args.output:
         parser.error("give a known job, a table folder and an output path")
+    job = JOBS[args.job]
+    if args.state and "state_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no state")
     spark = build_session(f"riskdesk-{args.job}", master=args.master)
-    result = JOBS[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"state_dir": args.state} if args.state else {}))
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", True).csv(args.output)

@@ -80,12 +80,28 @@ def price_forecast(prices: DataFrame, horizon: int = 12) -> DataFrame:
              .withColumn("price_date", F.last_day(F.add_months(F.trunc("last_date", "month"),
                                                                F.col("horizon"))))
              .withColumn("month", F.month("price_date")))
+    return _forecasts(steps, season).select(
+        "series_id", F.col("horizon").cast("int").alias("horizon"), "price_date", "forecast")
+
+
+def forecast_on(dates: DataFrame, prices: DataFrame) -> DataFrame:
+    """Forecasts (series_id, price_date, price) for those of ``dates`` (series_id,
+    price_date) that are month-ends after the last quote of their series."""
+    trend = price_trend(prices)
+    later = (dates.join(trend.where(F.col("slope").isNotNull()), "series_id")
+             .where((F.col("price_date") > F.col("last_date")) & is_month_end(F.col("price_date")))
+             .withColumn("month", F.month("price_date")))
+    return _forecasts(later, price_seasonality(prices, trend)).select(
+        "series_id", "price_date", F.col("forecast").alias("price"))
+
+
+def _forecasts(dated: DataFrame, season: DataFrame) -> DataFrame:
+    """Trend at ``price_date`` plus the seasonal residual of its month."""
     t = months_since(F.col("first_date"), F.col("price_date"))
-    return (steps.join(season.select("series_id", "month", "mean_residual"),
+    return (dated.join(season.select("series_id", "month", "mean_residual"),
                        ["series_id", "month"], "left")
-            .select("series_id", F.col("horizon").cast("int").alias("horizon"), "price_date",
-                    (F.col("intercept") + F.col("slope") * t
-                     + F.coalesce(F.col("mean_residual"), F.lit(0.0))).alias("forecast")))
+            .withColumn("forecast", F.col("intercept") + F.col("slope") * t
+                        + F.coalesce(F.col("mean_residual"), F.lit(0.0))))
 
 
 def series_coverage(validated: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskdesk.functions import is_month_end, month_ends_between
+from riskdesk.operators import series
 from riskdesk.operators.ordered import running_totals
 
 INJECT, WITHDRAW = "inject", "withdraw"
@@ -126,6 +127,23 @@ def value_contracts(legs: DataFrame, contracts: DataFrame, prices: DataFrame,
     return value_contracts_detail(legs, contracts, prices, on_missing).select(*VALUATION_COLUMNS)
 
 
+def value_on_forecasts(legs: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
+    """``value_contracts`` for contracts that reach beyond the last quote.
+
+    Legs at month-ends after the last quote of their series are valued at the forecast
+    price, all others at the quoted one. ``forecast_legs`` counts the former, so that
+    values resting on forecasts can be told apart.
+    """
+    dates = priced_legs(legs, contracts, prices).where(F.col("price").isNull()).select(
+        "series_id", F.col("leg_date").alias("price_date")).distinct()
+    forecasts = series.forecast_on(dates, prices).checkpoint()
+    forecast_legs = (priced_legs(legs, contracts, forecasts).where(F.col("price").isNotNull())
+                     .groupBy("contract_id").agg(F.count(F.lit(1)).cast("int").alias("forecast_legs")))
+    known = prices.select("series_id", "price_date", "price").unionByName(forecasts)
+    return (value_contracts(legs, contracts, known).join(forecast_legs, "contract_id", "left")
+            .fillna(0, ["forecast_legs"]))
+
+
 def value_by_series(valuation_detail: DataFrame) -> DataFrame:
     """Totals of contract values per price series (a null series is a group)."""
     return valuation_detail.groupBy("series_id").agg(

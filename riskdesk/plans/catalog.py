@@ -19,6 +19,7 @@ JOBS: dict[str, Job] = {
     "legs_without_price": storage_book.legs_without_price,
     "value_storage_book": storage_book.value_storage_book,
     "storage_value_by_series": storage_book.storage_value_by_series,
+    "storage_contract_seasonal_value": storage_book.storage_contract_seasonal_value,
     # price series
     "price_trend": price_series.price_trend,
     "price_seasonality": price_series.price_seasonality,

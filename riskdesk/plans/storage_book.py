@@ -81,6 +81,11 @@ def storage_value_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.value_by_series(storage.value_contracts_detail(*_book(spark, data_dir)))
 
 
+def storage_contract_seasonal_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract values with forecast prices for legs after the last quote, and how many legs use one."""
+    return storage.value_on_forecasts(*_book(spark, data_dir))
+
+
 def value_storage_book_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuation as one lazy plan, without writing tables."""
     return storage.value_contracts(*_book(spark, data_dir))

@@ -2,7 +2,8 @@
 
 Each job streams its table from ``data_dir`` with an available-now trigger,
 keeps the current table up to date batch by batch and returns the newest
-version once every row has arrived. The same functions run continuously
+version once every row has arrived. Given the state folder of an earlier run,
+stopped or finished, a job goes on where that one ended. The same functions run continuously
 against a landing folder when started without the available-now trigger.
 """
 
@@ -18,9 +19,9 @@ from riskdesk.sources.tables import read_raw
 from riskdesk.streaming import upserts
 
 
-def stream_price_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_marks(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The typed month-end price table maintained from streamed quote rows."""
-    out = store.new_run_dir(spark, "stream_price_marks")
+    out = state_dir or store.new_run_dir(spark, "stream_price_marks")
     raw = read_raw(spark, data_dir, "price_marks")
     upserts.run_to_end(upserts.start_price_stream(
         spark, upserts.read_stream(spark, data_dir, "price_marks"), out))
@@ -28,9 +29,9 @@ def stream_price_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return current if current is not None else price_source.price_table(raw.limit(0))
 
 
-def stream_loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loan_updates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The current loan book maintained from streamed update rows."""
-    out = store.new_run_dir(spark, "stream_loan_updates")
+    out = state_dir or store.new_run_dir(spark, "stream_loan_updates")
     book = read_raw(spark, data_dir, "loan_book")
     upserts.run_to_end(upserts.start_loan_stream(
         spark, book, upserts.read_stream(spark, data_dir, "loan_updates"), out))
@@ -39,9 +40,9 @@ def stream_loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         book, read_raw(spark, data_dir, "loan_updates").limit(0))
 
 
-def stream_portfolio_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_portfolio_expected_loss(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Expected loss per portfolio maintained from streamed scores."""
-    out = store.new_run_dir(spark, "stream_portfolio_expected_loss")
+    out = state_dir or store.new_run_dir(spark, "stream_portfolio_expected_loss")
     book = read_raw(spark, data_dir, "loan_book")
     upserts.run_to_end(upserts.start_score_loss_stream(
         spark, book, upserts.read_stream(spark, data_dir, "pd_scores"), out))

@@ -6,6 +6,7 @@ import pytest
 from riskdesk.plans import credit_book as cb
 from riskdesk.plans import loan_book as lb
 from riskdesk.plans import storage_book as sb
+from riskdesk.plans import streams
 from riskdesk.sources.tables import read_raw
 from riskdesk.streaming import upserts
 from tests.oracle import assert_same
@@ -82,12 +83,10 @@ def test_score_stream_with_restart(spark, sf001, tmp_path):
     ("stream_portfolio_expected_loss", cb.PORTFOLIO_EXPECTED_LOSS_SQL, ["portfolio"]),
 ])
 def test_stream_jobs_equal_batch(spark, tables, job, sql, key):
-    from riskdesk.plans import streams
     assert_same(getattr(streams, job)(spark, tables), sql, tables, key)
 
 
 def test_stream_jobs_read_tables_written_as_folders(spark, sf0001, tmp_path):
-    from riskdesk.plans import streams
     from riskdesk.sources import loans as ls
     folder = str(tmp_path / "tables")
     for t in ("loan_book", "loan_updates", "pd_scores", "price_marks"):
@@ -102,7 +101,6 @@ def test_stream_jobs_read_tables_written_as_folders(spark, sf0001, tmp_path):
 
 
 def test_stream_jobs_with_no_rows(spark, sf0001, tmp_path):
-    from riskdesk.plans import streams
     folder = str(tmp_path / "tables")
     for t in ("loan_book", "loan_updates", "pd_scores", "price_marks"):
         df = read_raw(spark, sf0001, t)
@@ -112,3 +110,17 @@ def test_stream_jobs_with_no_rows(spark, sf0001, tmp_path):
     assert current.count() == read_raw(spark, sf0001, "loan_book").count()
     assert current.where("as_of IS NOT NULL").count() == 0
     assert streams.stream_portfolio_expected_loss(spark, folder).count() == 0
+
+
+def test_stream_job_goes_on_from_its_state(spark, sf0001, tmp_path):
+    data, state = str(tmp_path / "data"), str(tmp_path / "state")
+    folder, order = f"{data}/price_marks.parquet", "received_at DESC, source_file, line_no"
+    _land_chunks(sf0001, "price_marks", folder, order, 4, 1, 2)
+    streams.stream_price_marks(spark, data, state)
+    _land_chunks(sf0001, "price_marks", folder, order, 4, 3, 4)
+    before = len(os.listdir(f"{state}/prices"))
+    assert_same(streams.stream_price_marks(spark, data, state), sb.INGEST_PRICE_MARKS_SQL, sf0001, ["series_id", "price_date"])
+    files = len(os.listdir(f"{state}/prices"))
+    assert files > before
+    streams.stream_price_marks(spark, data, state)  # nothing new
+    assert len(os.listdir(f"{state}/prices")) == files
