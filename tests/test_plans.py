@@ -52,5 +52,5 @@ def test_ranks_use_partitioned_windows(spark, sf0001):
     windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[", plan)
     # the per-range running count is partitioned by range; only the window over the
     # small per-range totals table has no partition
-    assert any("_bucket" in w for w in windows)
+    assert any("_range" in w for w in windows)
     assert "WindowGroupLimit" not in plan
