@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -139,8 +141,22 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, max_toke
     return ordered.mapInArrow(run, _SEQUENCES)
 
 
+def _turn_texts(ids: np.ndarray, turns: list[dict], loss: list[dict], decode) -> tuple[list[str], list[str]]:
+    """What each turn of a sequence says, marks included, and its text under the loss mask."""
+    starts = [t["start"] for t in turns]
+    masked = {bisect_right(starts, x["start"]) - 1: x for x in loss}
+    whole, trained = [], []
+    for i, turn in enumerate(turns):
+        mask = masked.get(i, {"start": turn["stop"], "stop": turn["stop"]})
+        cuts = turn["start"], mask["start"], mask["stop"], turn["stop"]
+        parts = [decode(ids[a:b].tolist()) if a < b else "" for a, b in pairwise(cuts)]
+        whole.append("".join(parts))
+        trained.append(unescape(parts[1]))
+    return whole, trained
+
+
 def read_conversations(sequences: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Read every conversation back from the tokens it sees.
+    """Read every conversation back from the tokens it sees; shared turns are decoded once.
 
     Returns same, n_turns, turns_sha256 (of role, line feed, text, line feed for each
     turn), loss_chars and loss_sha256 (of all text under the loss mask) and formatted_chars.
@@ -148,18 +164,20 @@ def read_conversations(sequences: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = loaded_tokenizer(tokenizer_file).decode
         for batch in batches:
-            for row in batch.to_pylist():
+            rows = batch.select(["turns", "loss", "conversations"]).to_pylist()
+            for ids, row in zip(batch.column("ids"), rows):
+                whole, trained = _turn_texts(ids.values.to_numpy(), row["turns"], row["loss"], decode)
+                starts = [t["start"] for t in row["turns"]]
                 out = []
                 for conversation in row["conversations"]:
-                    sees = row["turns"][conversation["last_turn"]]["sees"]
-                    text = decode([i for s in sees for i in row["ids"][s["start"]:s["stop"]]])
+                    seen = [i for s in row["turns"][conversation["last_turn"]]["sees"]
+                            for i in range(bisect_left(starts, s["start"]), bisect_left(starts, s["stop"]))]
+                    text, learned = "".join(whole[i] for i in seen), "".join(trained[i] for i in seen)
                     turns = [(unescape_role(r), unescape(t)) for r, t in _TURN.findall(text)]
-                    trained = "".join(unescape(decode(row["ids"][x["start"]:x["stop"]])) for x in row["loss"]
-                                      if any(s["start"] <= x["start"] and x["stop"] <= s["stop"] for s in sees))
                     said = "".join(f"{r}\n{t}\n" for r, t in turns)
                     out.append({"same": conversation["same"], "n_turns": len(turns),
-                                "turns_sha256": hashlib.sha256(said.encode()).hexdigest(), "loss_chars": len(trained),
-                                "loss_sha256": hashlib.sha256(trained.encode()).hexdigest(), "formatted_chars": len(text)})
+                                "turns_sha256": hashlib.sha256(said.encode()).hexdigest(), "loss_chars": len(learned),
+                                "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(), "formatted_chars": len(text)})
                 yield pa.RecordBatch.from_pylist(out)
 
     return sequences.select("ids", "turns", "loss", "conversations").mapInArrow(
