@@ -95,6 +95,31 @@ def forecast_on(dates: DataFrame, prices: DataFrame) -> DataFrame:
         "series_id", "price_date", F.col("forecast").alias("price"))
 
 
+def forecast_backtest(prices: DataFrame, months: int = 12) -> DataFrame:
+    """How well forecasts would have met each series' last ``months`` calendar months.
+
+    Trend and season are computed from the earlier prices alone. Each later price is
+    compared with its forecast and with the price of the same month a year before (the
+    latest dated, if that month has several); prices that lack either are left out. One
+    row per series: n, mae, naive_mae and bias (mean of forecast less price).
+    """
+    last = prices.groupBy("series_id").agg(F.max("price_date").alias("last_quote"))
+    dated = prices.join(last, "series_id").withColumn(
+        "recent", months_since(F.col("price_date"), F.col("last_quote")) < months)
+    earlier = dated.where(~F.col("recent")).select("series_id", "price_date", "price")
+    trend = price_trend(earlier)
+    year_before = earlier.groupBy("series_id", (_month_index(F.col("price_date")) + 12).alias("month_index")).agg(
+        F.max_by("price", "price_date").alias("naive"))
+    later = (dated.where("recent").select("series_id", "price_date", "price", F.month("price_date").alias("month"),
+                                          _month_index(F.col("price_date")).alias("month_index"))
+             .join(trend.where(F.col("slope").isNotNull()), "series_id")
+             .join(year_before, ["series_id", "month_index"]))
+    error = F.col("forecast") - F.col("price")
+    return _forecasts(later, price_seasonality(earlier, trend)).groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(error)).alias("mae"),
+        F.avg(F.abs(F.col("naive") - F.col("price"))).alias("naive_mae"), F.avg(error).alias("bias"))
+
+
 def _forecasts(dated: DataFrame, season: DataFrame) -> DataFrame:
     """Trend at ``price_date`` plus the seasonal residual of its month."""
     t = months_since(F.col("first_date"), F.col("price_date"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskdesk.plans import credit_book, loan_book, pd_models, price_series, storage_book, streams
+from riskdesk.plans import credit_book, loan_book, model_reviews, pd_models, price_series, storage_book, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "price_trend": price_series.price_trend,
     "price_seasonality": price_series.price_seasonality,
     "price_forecast": price_series.price_forecast,
+    "price_forecast_backtest": price_series.price_forecast_backtest,
     "price_series_coverage": price_series.price_series_coverage,
     "first_price_rows": price_series.first_price_rows,
     # loan book
@@ -50,6 +51,7 @@ JOBS: dict[str, Job] = {
     "rating_default_rates": loan_book.rating_default_rates,
     "rating_default_rates_by_portfolio": loan_book.rating_default_rates_by_portfolio,
     "fico_quantiles_by_portfolio": loan_book.fico_quantiles_by_portfolio,
+    "optimal_fico_bands": loan_book.optimal_fico_bands,
     "holdout_split": loan_book.holdout_split,
     "loss_given_default": loan_book.loss_given_default,
     # external scores and losses
@@ -77,6 +79,9 @@ JOBS: dict[str, Job] = {
     "rating_prior_calibration": pd_models.rating_prior_calibration,
     "score_refreshed_book": pd_models.score_refreshed_book,
     "boosted_pd_run": pd_models.boosted_pd_run,
+    "rating_model_comparison": model_reviews.rating_model_comparison,
+    "refit_pd_model": model_reviews.refit_pd_model,
+    "book_loss_report": model_reviews.book_loss_report,
     # streams
     "stream_price_marks": streams.stream_price_marks,
     "stream_loan_updates": streams.stream_loan_updates,

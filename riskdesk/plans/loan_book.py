@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskdesk.functions import fico_rating, holdout_is_test
-from riskdesk.operators import credit, profiling
+from riskdesk.operators import bands, credit, profiling
 from riskdesk.sources import loans as loan_source
 from riskdesk.sources import store
 from riskdesk.sources.tables import LOAN_BOOK_COLUMNS, read_raw
@@ -195,6 +195,11 @@ def fico_quantiles_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame
             .select("portfolio", "p", "n", F.col("fico_score").cast("int").alias("value")))
 
 
+def optimal_fico_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six score bands that separate borrowers best by default risk."""
+    return bands.optimal_score_bands(read_raw(spark, data_dir, "loan_book"))
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded train/test assignment of every loan (seed 123, 30% test)."""
     return _loans(spark, data_dir).select(

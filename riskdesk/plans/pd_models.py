@@ -39,10 +39,10 @@ def _prepared(loans: DataFrame, features, test_fraction: float) -> DataFrame:
     return models.holdout_split(models.eligible(rated, features), test_fraction)
 
 
-def run_logistic(spark: SparkSession, loans: DataFrame, features, test_fraction: float,
-                 out: str) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training rows, save the model, write the hold-out reports and
-    return the model with every eligible row scored (training rows included)."""
+def fit_and_score(spark: SparkSession, loans: DataFrame, features, test_fraction: float,
+                  out: str) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the training rows, save the model and return it with every eligible row
+    scored (training rows included)."""
     data = models.persisted(_prepared(loans, features, test_fraction))
     try:
         model = models.fit_logistic_pd(data.where(~F.col("is_test")), features)
@@ -52,7 +52,13 @@ def run_logistic(spark: SparkSession, loans: DataFrame, features, test_fraction:
                                         "loan_amt_outstanding", "pd"), f"{out}/scored")
     finally:
         data.unpersist()
-    scored = spark.read.parquet(f"{out}/scored")
+    return model, spark.read.parquet(f"{out}/scored")
+
+
+def run_logistic(spark: SparkSession, loans: DataFrame, features, test_fraction: float,
+                 out: str) -> tuple[PipelineModel, DataFrame]:
+    """``fit_and_score``, with the hold-out reports written beside the model."""
+    model, scored = fit_and_score(spark, loans, features, test_fraction, out)
     write_evaluation(scored.where("is_test"), out)
     return model, scored
 
@@ -124,6 +130,16 @@ def rating_prior_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.rating_calibration(test)
 
 
+def book_losses(model: PipelineModel, loans: DataFrame) -> DataFrame:
+    """Expected loss of every loan with a 0/1 or missing label and all features present."""
+    ready = credit.income_ratios(loans).where(
+        F.col("default").isNull() | F.col("default").isin(0, 1))
+    cond = F.lit(True)
+    for c in models.LOGISTIC_FEATURES:
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+    return credit.expected_losses(models.score(model, ready.where(cond)))
+
+
 def score_refreshed_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the refreshed (merged) loan book with the saved logistic model.
 
@@ -136,12 +152,7 @@ def score_refreshed_book(spark: SparkSession, data_dir: str) -> DataFrame:
     run_logistic(spark, loans, models.LOGISTIC_FEATURES, 0.6, f"{out}/fit")
     model = PipelineModel.load(f"{out}/fit/model")
     current = loan_source.refresh_loan_book(loans, read_raw(spark, data_dir, "loan_updates"))
-    ready = credit.income_ratios(current).where(
-        F.col("default").isNull() | F.col("default").isin(0, 1))
-    cond = F.lit(True)
-    for c in models.LOGISTIC_FEATURES:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    scored = credit.expected_losses(models.score(model, ready.where(cond)))
+    scored = book_losses(model, current)
     store.write_table(scored.select("customer_id", "pd", "pd_rounded", "lgd", "expected_loss"),
                       f"{out}/scored_book")
     return spark.read.parquet(f"{out}/scored_book")

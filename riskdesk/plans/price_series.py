@@ -39,6 +39,11 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def price_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast errors over each series' last twelve months, against last year's prices."""
+    return series.forecast_backtest(_prices(spark, data_dir))
+
+
 def price_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted, missing, off-month-end, rejected and corrected counts per series."""
     raw = read_raw(spark, data_dir, "price_marks")

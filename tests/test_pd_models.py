@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from riskdesk.operators import models
+from riskdesk.plans import model_reviews
 from riskdesk.plans import pd_models as pm
 from tests import newton
 from tests.oracle import duckdb_frame
@@ -112,3 +113,37 @@ def test_rating_prior_calibration(spark, sf001):
         assert row["mean_pd"] == pytest.approx(rows["pd_ref"].iloc[0], abs=1e-7)
         assert row["default_rate"] == pytest.approx(rows["default"].mean(), abs=1e-12)
         assert row["gap"] == pytest.approx(row["mean_pd"] - row["default_rate"], abs=1e-12)
+
+
+def _auc(rows):
+    pos, neg = (rows.loc[rows["default"] == y, "pd_ref"].to_numpy() for y in (1, 0))
+    wins = (pos[:, None] > neg).sum() + 0.5 * (pos[:, None] == neg).sum()
+    return wins / (len(pos) * len(neg)) if len(pos) and len(neg) else None
+
+
+def test_full_and_rating_only_model_side_by_side(spark, sf0001):
+    full = _newton_pds(sf0001, models.LOGISTIC_FEATURES, 0.6)
+    full = full[full["is_test"]]
+    simple = full.drop(columns="pd_ref").join(_newton_pds(sf0001, ["rating"], 0.7)["pd_ref"])
+    got = {r["rating"]: r for r in model_reviews.rating_model_comparison(spark, sf0001).collect()}
+    assert set(got) == {None, *full["rating"].unique()}
+    for rating, row in got.items():
+        for name, frame in (("full", full), ("simple", simple)):
+            rows = frame if rating is None else frame[frame["rating"] == rating]
+            assert row["loans"] == len(rows)
+            assert row[f"{name}_mean_pd"] == pytest.approx(rows["pd_ref"].mean(), abs=1e-5)
+            assert row[f"{name}_gap"] == pytest.approx(rows["pd_ref"].mean() - rows["default"].mean(), abs=1e-5)
+            if rating is None:
+                assert row[f"{name}_auc"] == pytest.approx(_auc(rows), abs=1e-4)
+        assert rating is None or row["simple_auc"] in (None, 0.5)
+
+
+def test_refit_and_loss_report_agree_with_the_book(spark, sf0001):
+    current, refit = sorted(model_reviews.refit_pd_model(spark, sf0001).collect())
+    assert (current["model"], refit["model"]) == ("current", "refit")
+    assert (current["loans"], current["default_rate"]) == (refit["loans"], refit["default_rate"])
+    report = model_reviews.book_loss_report(spark, sf0001).toPandas()
+    whole, parts = report[report["portfolio"].isna()].iloc[0], report[report["portfolio"].notna()]
+    for column in ("opening_loans", "closing_loans", "opening_loss", "closing_loss", "new_loss"):
+        assert whole[column] == pytest.approx(parts[column].sum())
+    assert whole["closing_loss"] == pytest.approx(pm.score_refreshed_book(spark, sf0001).toPandas()["expected_loss"].sum())

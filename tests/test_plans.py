@@ -15,6 +15,7 @@ LAZY = [n for n in JOBS if n not in {
     "ingest_price_marks", "value_storage_book", "price_forecast", "ingest_loan_book",
     "refresh_loan_book", "attach_scores", "expected_loss_per_loan", "logistic_pd_run",
     "rated_pd_run", "rating_only_pd_run", "score_refreshed_book", "boosted_pd_run",
+    "rating_model_comparison", "refit_pd_model", "book_loss_report",
     "stream_price_marks", "stream_loan_updates", "stream_portfolio_expected_loss"}]
 
 

@@ -1,10 +1,14 @@
 """Small made-up tables with results worked out by hand."""
 
 import datetime
+import itertools
+import math
+import random
 
 import pytest
 
-from riskdesk.operators import credit, series, storage
+from riskdesk.operators import bands, credit, series, storage
+from riskdesk.plans.model_reviews import loss_change
 from riskdesk.sources import prices as price_source
 from riskdesk.sources.tables import CONTRACT_LEGS, PD_SCORES, PRICE_MARKS
 
@@ -81,3 +85,45 @@ def test_latest_scores(spark):
             (4, "m", 0.5, old), (4, "m", 1.5, new)]           # an unusable one isn't replaced by an older one
     found = credit.latest_scores(spark.createDataFrame(rows, PD_SCORES)).where("usable").collect()
     assert {r["customer_id"]: r["pd"] for r in found} == {1: 0.1, 2: 0.3, 3: 0.4}
+
+
+def test_backtest_forecasts_from_earlier_prices_alone(spark):
+    # 10 + 1 a month over two years, then 5 too much in the last month
+    ends = [day(2020 + m // 12, m % 12 + 1, 28) for m in range(24)]
+    rows = [("NG", d, 10.0 + m + 5 * (m == 23)) for m, d in enumerate(ends)]
+    rows += [("short", day(2020, 1, 31), 1.0), ("short", day(2020, 2, 29), 1.0)]
+    found = series.forecast_backtest(spark.createDataFrame(rows, "series_id string, price_date date, price double")).collect()
+    assert [r["series_id"] for r in found] == ["NG"]
+    assert (found[0]["n"], found[0]["mae"], found[0]["bias"], found[0]["naive_mae"]) == pytest.approx(
+        (12, 5 / 12, -5 / 12, 12 + 5 / 12))
+
+
+def _likelihood(cells):
+    n, k = (sum(x) for x in zip(*cells))
+    return sum(x * math.log(x / n) for x in (k, n - k) if x)
+
+
+@pytest.mark.parametrize("scores", [1, 4, 11])
+def test_score_bands_are_the_best_split(spark, scores):
+    rng = random.Random(scores)
+    cells = [(rng.randint(1, 9), 0) for _ in range(scores)]
+    cells = [(n, rng.randint(0, n)) for n, _ in cells]
+    rows = [(600 + 7 * i, int(j < k)) for i, (n, k) in enumerate(cells) for j in range(n)]
+    book = spark.createDataFrame([*rows, (None, 1), (200, 1), (700, None)], "fico_score int, default int")
+    found = sorted(bands.optimal_score_bands(book).collect(), reverse=True)
+    best = max(sum(_likelihood(cells[a:b]) for a, b in itertools.pairwise((0, *cut, scores)))
+               for cut in itertools.combinations(range(1, scores), min(6, scores) - 1))
+    assert [r["rating"] for r in found] == list(range(min(6, scores), 0, -1))
+    assert all(r["log_likelihood"] == pytest.approx(best) for r in found)
+    assert best >= found[0]["fixed_log_likelihood"] - 1e-9
+    assert sum(r["loans"] for r in found) == len(rows)
+    assert all(a["high_score"] < b["low_score"] for a, b in itertools.pairwise(found))
+
+
+def test_loss_change(spark):
+    opening = spark.createDataFrame([(1, "a", 5.0), (2, "b", 1.0)], "customer_id long, portfolio string, expected_loss double")
+    closing = spark.createDataFrame([(1, "b", 4.0, False), (2, "b", 1.0, False), (3, "b", 2.0, True), (4, "c", 3.0, True)],
+                                    "customer_id long, portfolio string, expected_loss double, is_new boolean")
+    got = {r["portfolio"]: tuple(r)[1:] for r in loss_change(opening, closing, top=2).collect()}
+    assert got == {"a": (1, 0, 5.0, 0.0, 0.0, 0.0), "b": (1, 3, 1.0, 7.0, 2.0, 6.0), "c": (0, 1, 0.0, 3.0, 3.0, 3.0),
+                   None: (2, 4, 6.0, 10.0, 5.0, 7.0)}
