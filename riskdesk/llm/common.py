@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame
 
 from riskdesk.sources.store import new_run_dir, write_table
 
-#: Words are runs of anything but these six ASCII white-space characters.
-WORD = r"[^\x20\x09-\x0D]+"
-
 #: Bytes of text hashed at a time; small enough for the arrays to stay in cache.
 _SLICE = 1 << 18
 _IS_SPACE = np.zeros(256, bool)

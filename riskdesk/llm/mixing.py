@@ -10,10 +10,12 @@ same in every run and a larger target keeps what a smaller one took.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskdesk.llm.common import WORD, materialise
+from riskdesk.llm.common import materialise, text_blocks, word_hashes
 from riskdesk.operators.ordered import running_totals
 
 #: Each level of buckets tells this many bits of the hash apart.
@@ -23,12 +25,14 @@ MAX_COPIES = 3
 
 
 def word_count(text: Column) -> Column:
-    """Words of a text; null has none. Counts the places where a word begins."""
-    gap = r"[\x20\x09-\x0D]+"
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), gap, " ")
-    spaces = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit("")))
-    edges = trimmed.startswith(" ").cast("int") + trimmed.endswith(" ").cast("int")
-    return F.when(F.trim(trimmed) == "", F.lit(0)).otherwise(spaces + 1 - edges).cast("long")
+    """Words of a text; null has none."""
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": texts})], "text")
+        counts = [np.diff(word_hashes(data, offsets)[1]) for _, data, offsets in blocks]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64())
+
+    return count(text.cast("string"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
