@@ -4,14 +4,18 @@ portfolio, kept current while rows arrive in any order and any batches.
 Each stream keeps the winning row per key in Spark's state store with a
 grouped ``max`` over an ordering struct (latest time first, then the
 tie-breakers), in update mode, so each micro-batch emits only the keys whose
-winner changed. A ``foreachBatch`` sink merges those rows into the previous
-snapshot of the table and writes the result as version ``v=<batch id>``:
+winner changed. A ``foreachBatch`` sink writes just those rows as
+``changes=<batch id>``, so a small batch costs little however large the table is.
+Readers lay the changes over the last whole version, ``v=<batch id>``; every
+``COMPACT_EVERY`` batches the two are merged into a new one:
 
 * progress and state live in the checkpoint folder, so a restarted query
   resumes from the last committed batch without loss;
-* a batch replayed after a failure rewrites the same version from the same
-  earlier version, so nothing is applied twice;
-* readers take the newest version that has finished writing.
+* a batch replayed after a failure writes the same folder again from the same
+  earlier ones, so nothing is applied twice;
+* readers only take folders that have finished writing.
+
+Old versions stay, for readers still at work; remove them with the storage's own rules.
 
 Rejected rows go to a quarantine table through a second query on the same
 source, written by the file sink, which commits each batch exactly once.
@@ -20,6 +24,7 @@ source, written by the file sink, which commits each batch exactly once.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +36,9 @@ from riskdesk.sources import prices as price_source
 from riskdesk.sources import store
 from riskdesk.sources.tables import LOAN_BOOK_COLUMNS, SCHEMAS
 
+#: Batches of changes that gather before they are merged into a whole version.
+COMPACT_EVERY = 20
+
 
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
@@ -70,33 +78,55 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     return reader.option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}").parquet(folder)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    names = store.list_children(spark, root)
-    return sorted(int(n[2:]) for n in names
-                  if n.startswith("v=") and store.path_exists(spark, f"{root}/{n}/_SUCCESS"))
+def _stored(spark: SparkSession, root: str, kind: str, before: int | None) -> list[int]:
+    """Batch ids of the finished folders ``<kind>=<batch id>``, in order."""
+    names = [n for n in store.list_children(spark, root) if n.startswith(f"{kind}=")]
+    found = [int(n.split("=")[1]) for n in names if store.path_exists(spark, f"{root}/{n}/_SUCCESS")]
+    return sorted(n for n in found if before is None or n < before)
+
+
+def _later_changes(spark: SparkSession, root: str, before: int | None, version: int) -> list[int]:
+    return [n for n in _stored(spark, root, "changes", before) if n > version]
 
 
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version under ``root`` (older than ``before`` if given)."""
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    return spark.read.parquet(f"{root}/v={versions[-1]}") if versions else None
+    """The table under ``root`` as of its newest batch (older than ``before`` if given).
+
+    Of the changes since the last whole version, each key's latest replaces its row.
+    """
+    versions = _stored(spark, root, "v", before)
+    if not versions:
+        return None
+    table = spark.read.parquet(f"{root}/v={versions[-1]}")
+    changes = [spark.read.schema(table.schema).parquet(f"{root}/changes={n}").withColumn("_batch", F.lit(n))
+               for n in _later_changes(spark, root, before, versions[-1])]
+    if not changes:
+        return table
+    keys = [f.name for f in table.schema if f.metadata.get("key")]
+    newest = reduce(DataFrame.unionByName, changes).groupBy(*keys).agg(
+        F.max_by(F.struct(*table.columns), "_batch").alias("row")).select("row.*")
+    return _replace_keys(table, newest, keys)
 
 
 def _replace_keys(previous: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
     return previous.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
 
 
-def _snapshot_writer(root: str, keys: list[str], initial, after=None):
+def _change_writer(root: str, keys: list[str], initial, after=None):
+    """Write each batch's rows as changes, or merged into a whole version when it is the
+    first or ``COMPACT_EVERY`` changes have gathered. Key columns are marked in the schema."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_snapshot(spark, root, before=batch_id)
-        if previous is None:
-            previous = initial(spark, batch)
-        merged = _replace_keys(previous, batch.select(*previous.columns), keys)
-        target = f"{root}/v={batch_id}"
-        store.write_table(merged, target)
+        versions = _stored(spark, root, "v", batch_id)
+        if versions and len(_later_changes(spark, root, batch_id, versions[-1])) < COMPACT_EVERY:
+            rows, target = batch, f"{root}/changes={batch_id}"
+        else:
+            previous = latest_snapshot(spark, root, before=batch_id) if versions else initial(spark, batch)
+            rows, target = _replace_keys(previous, batch.select(*previous.columns), keys), f"{root}/v={batch_id}"
+        marked = [F.col(c).alias(c, metadata={"key": True}) if c in keys else F.col(c) for c in rows.columns]
+        store.write_table(rows.select(*marked), target)
         if after is not None:
-            after(spark.read.parquet(target), batch_id)
+            after(latest_snapshot(spark, root, before=batch_id + 1), batch_id)
     return write
 
 
@@ -116,7 +146,7 @@ def start_price_stream(spark: SparkSession, source: DataFrame, out_dir: str,
     winners = price_source.latest_quotes(validated.where(F.col("reason").isNull()))
     upsert = (winners.writeStream.outputMode("update")
               .option("checkpointLocation", f"{out_dir}/_checkpoints/prices")
-              .foreachBatch(_snapshot_writer(f"{out_dir}/prices", ["series_id", "price_date"],
+              .foreachBatch(_change_writer(f"{out_dir}/prices", ["series_id", "price_date"],
                                              _empty_like)))
     if available_now:
         rejects = rejects.trigger(availableNow=True)
@@ -142,7 +172,7 @@ def start_loan_stream(spark: SparkSession, book: DataFrame, source: DataFrame, o
 
     query = (winners.writeStream.outputMode("update")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/loans")
-             .foreachBatch(_snapshot_writer(f"{out_dir}/loans", ["customer_id"], initial)))
+             .foreachBatch(_change_writer(f"{out_dir}/loans", ["customer_id"], initial)))
     if available_now:
         query = query.trigger(availableNow=True)
     with state_partitions(spark, partitions):
@@ -178,7 +208,7 @@ def start_score_loss_stream(spark: SparkSession, book: DataFrame, source: DataFr
 
     query = (winners.writeStream.outputMode("update")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/scores")
-             .foreachBatch(_snapshot_writer(f"{out_dir}/scores", ["customer_id"], _empty_like,
+             .foreachBatch(_change_writer(f"{out_dir}/scores", ["customer_id"], _empty_like,
                                             after=totals)))
     if available_now:
         query = query.trigger(availableNow=True)

@@ -124,3 +124,18 @@ def test_stream_job_goes_on_from_its_state(spark, sf0001, tmp_path):
     assert files > before
     streams.stream_price_marks(spark, data, state)  # nothing new
     assert len(os.listdir(f"{state}/prices")) == files
+
+
+def test_small_batches_write_only_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+    root, schema = str(tmp_path / "table"), "id long, value string"
+    write = upserts._change_writer(root, ["id"], lambda _, batch: spark.range(100).selectExpr("id", "'old' AS value"))
+    want = {i: "old" for i in range(100)}
+    for batch_id, (key, value) in enumerate([(1, "a"), (2, "b"), (1, "c"), (200, "d"), (2, "e")]):
+        batch = spark.createDataFrame([(key, value)], schema)
+        want[key] = value
+        for _ in range(2):  # a replayed batch changes nothing
+            write(batch, batch_id)
+            assert dict(upserts.latest_snapshot(spark, root).collect()) == want
+    assert sorted(os.listdir(root)) == ["changes=1", "changes=2", "changes=4", "v=0", "v=3"]
+    assert spark.read.parquet(f"{root}/changes=2").count() == 1
