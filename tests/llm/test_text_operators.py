@@ -57,6 +57,17 @@ def test_near_duplicates_lose_no_link(docs):
     assert all(class_of[i] == i for i in range(60))
 
 
+def test_near_copies_among_pages_of_one_template_are_found(spark):
+    # made-up pages: a long shared passage and own words; each page has one near copy
+    rng, rows = random.Random(8), []
+    shared = _text(rng, 400)
+    for i in range(0, 600, 2):
+        own = _text(rng, 17)
+        rows += [(i, f"{shared} {own}"), (i + 1, f"{shared} {own} {_text(rng, 24)}")]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 600 and all(r["class_id"] == r["doc_id"] // 2 * 2 for r in got)
+
+
 def test_samples_agree_as_often_as_the_sets_are_similar():
     rng = np.random.default_rng(1)
     shingles = np.sort(rng.integers(0, 2**52, 3000, dtype=np.uint64))
