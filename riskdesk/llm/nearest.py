@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskdesk.llm.common import materialise
+
 TILE_CANDIDATES = 8192
 TILE_QUERIES = 4096
 
@@ -61,7 +63,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_col: str =
     Returns query_id, rank (from 1), the neighbour's id and score (the distance in double
     precision). Ties go to the smaller id. The result is exact. Vectors that are null,
     zero or hold a null or a non-finite number take no part, nor are vectors of different
-    lengths compared. Rows that repeat an id are no neighbours of each other. A query with
+    lengths compared. Rows that repeat an id are no neighbours of each other, and a row that
+    repeats both id and vector counts once. A query with
     fewer than ``k`` candidates returns all of them; an empty table gives an empty one.
 
     Each tile holds a bounded number of vectors whatever the size of the table, and each
@@ -69,9 +72,12 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_col: str =
     """
     v = F.col(vector_col)
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    kind = vectors.select(v).schema[0].dataType.simpleString()
     rows = vectors.withColumn("_query", F.coalesce(is_query, F.lit(False))).select(
-        F.col(id_col).cast("long").alias("id"), v.cast("array<double>").alias("vector"), F.size(v).alias("dims"),
-        "_query").where(F.col("id").isNotNull() & v.isNotNull() & sound & F.exists("vector", lambda x: x != 0))
+        F.col(id_col).cast("long").alias("id"), v.cast(kind if kind == "array<float>" else "array<double>").alias("vector"),
+        F.size(v).alias("dims"), "_query").where(
+        F.col("id").isNotNull() & v.isNotNull() & sound & F.exists("vector", lambda x: x != 0))
+    rows = materialise(rows.groupBy("id", "vector", "dims").agg(F.max("_query").alias("_query")), "nearest/vectors")
     sizes = rows.agg(F.count("*"), F.coalesce(F.sum(F.col("_query").cast("int")), F.lit(0))).first()
     across, down = (-(-n // size) or 1 for n, size in zip(sizes, (tile_candidates, tile_queries)))
 

@@ -218,3 +218,10 @@ def test_empty_tables(spark):
                    chat_format.formatted_digests(spark.createDataFrame(
                        [], "conv_id long, turn long, role string, text string"), default_tokenizer())):
         assert result.count() == 0
+
+
+def test_repeated_rows_push_out_no_neighbour(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(8)] + [(1, [1.0, 1.0])] * 5
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest_neighbours(vectors, F.col("vec_id") == 0, k=4).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [1, 2, 3, 4]
