@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskdesk.llm.common import materialise
+from riskdesk.llm.near_duplicates import near_duplicate_classes
 
 MAX_SHARE = 0.05
 MIN_PAGES = 5
-MAX_REMOVED = 0.8
 
 
 def boilerplate_lines(docs: DataFrame, host_col: str = "source", max_share: float = MAX_SHARE,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """For each host, the hashes of lines found on more than ``max_share`` of its pages.
 
-    Copies of a page count once, so that a page copied many times isn't taken for
-    boilerplate. Lines without a letter, digit or sign don't count, nor do lines on
+    A page and its near copies count once for a host, so that a page copied many times
+    isn't taken for boilerplate. Lines without a letter, digit or sign don't count, nor do lines on
     fewer than ``min_pages`` pages. A host can only have 1 / ``max_share`` times as many
     such lines as a page has on average, so its list stays short at any size.
     """
     pages = docs.where(F.col("text").isNotNull()).select(
-        F.col(host_col).alias("host"), F.xxhash64("text").alias("page"), "text")
+        F.col(host_col).alias("host"), F.xxhash64("text").alias("doc_id"), "text")
+    classes = near_duplicate_classes(pages.select("doc_id", "text").dropDuplicates(["doc_id"]))
+    pages = pages.join(classes, "doc_id").select("host", F.col("class_id").alias("page"), "text")
     lines = pages.select("host", "page", F.explode(F.split("text", "\n")).alias("line")).where(F.trim("line") != "")
     on_pages = lines.groupBy("host", F.xxhash64("line").alias("line")).agg(
         F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages)
@@ -33,13 +35,12 @@ def boilerplate_lines(docs: DataFrame, host_col: str = "source", max_share: floa
 
 
 def drop_boilerplate(docs: DataFrame, host_col: str = "source", max_share: float = MAX_SHARE,
-                     min_pages: int = MIN_PAGES, max_removed: float = MAX_REMOVED) -> DataFrame:
+                     min_pages: int = MIN_PAGES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``; see ``boilerplate_lines``.
 
     All rows and columns stay. Added are ``n_lines`` (before) and ``n_dropped``; columns
-    that already have these names are replaced. A page of which more than
-    ``max_removed`` would go is left whole: it is a near copy of other pages, not a page
-    with boilerplate. Null stays null with 0 lines, and null is a host like any other.
+    that already have these names are replaced. Null stays null with 0 lines, and null is
+    a host like any other.
     """
     found = materialise(boilerplate_lines(docs, host_col, max_share, min_pages), "line_dedup/lines")
     own = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
@@ -50,8 +51,7 @@ def drop_boilerplate(docs: DataFrame, host_col: str = "source", max_share: float
     rows = joined.select(*[F.col(f"d.`{c}`") for c in own], F.struct(
         text.alias("text"), F.array_join(after, "\n").alias("less"), F.size(before).alias("before"),
         F.size(after).alias("after")).alias("_cut"))
-    cut = (F.col("_cut.after") < F.col("_cut.before")) & (
-        F.length("_cut.less") >= (1 - max_removed) * F.length("_cut.text"))
+    cut = F.col("_cut.after") < F.col("_cut.before")
     columns = {
         "text": F.when(cut, F.col("_cut.less")).otherwise(F.col("_cut.text")),
         "n_lines": F.when(F.col("_cut.text").isNull(), 0).otherwise(F.col("_cut.before")),

@@ -225,3 +225,15 @@ def test_repeated_rows_push_out_no_neighbour(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = nearest_neighbours(vectors, F.col("vec_id") == 0, k=4).orderBy("rank").collect()
     assert [r["vec_id"] for r in got] == [1, 2, 3, 4]
+
+
+def test_boilerplate_goes_from_short_pages_and_near_copies_stay(spark):
+    # made-up pages: a menu on all pages of a site, one of them short, and near copies of one page
+    rng = random.Random(9)
+    menu = "\n".join(f"menu entry {i}" for i in range(12))
+    rows = [(i, "a", f"{menu}\n{_text(rng, 60)}") for i in range(40)] + [(100, "a", f"{menu}\nhello")]
+    lines = [_text(rng, 10) for _ in range(12)]
+    rows += [(200 + i, "a", "\n".join([*lines[:i], f"{lines[i]} changed", *lines[i + 1:]])) for i in range(12)]
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert got == {i: text.removeprefix(f"{menu}\n") for i, _, text in rows}
