@@ -38,10 +38,12 @@ class LanguageModel:
 
 
 def _features(data: np.ndarray) -> np.ndarray:
-    """Hashed runs of four bytes, for each position of a text; runs of spaces count once."""
+    """Hashed runs of four bytes, for each position of a text; runs of spaces count once.
+
+    Two spaces stand before the text and one after it, so that a single letter is a run."""
     codes = _LETTER[data]
     codes = codes[~((codes == 32) & (np.r_[np.uint32(32), codes[:-1]] == 32))]
-    codes = np.r_[np.uint32(32), codes, np.uint32(32)]
+    codes = np.r_[np.uint32(32), np.uint32(32), codes, np.uint32(32)]
     if len(codes) < 4:
         return np.zeros(0, np.int64)
     runs = codes[:-3] | codes[1:-2] << 8 | codes[2:-1] << 16 | codes[3:] << 24

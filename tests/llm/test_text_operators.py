@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskdesk.llm import chat_format, language_id, lm_scoring, near_duplicates
 from riskdesk.llm.common import text_bytes
 from riskdesk.llm.line_dedup import drop_boilerplate
@@ -237,3 +238,12 @@ def test_boilerplate_goes_from_short_pages_and_near_copies_stay(spark):
     got = {r["doc_id"]: r["text"] for r in drop_boilerplate(
         spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
     assert got == {i: text.removeprefix(f"{menu}\n") for i, _, text in rows}
+
+
+def test_every_text_with_a_letter_has_a_language(spark):
+    rows = [(1, "the cat and a dog", "en"), (2, "der Hund und die Katze", "de"), (3, "un chat et le chien", "fr"), (4, "a", None),
+            (5, "the cat and a dog der Hund und die Katze un chat et le chien " * 20, None), (6, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 2, 3, 4, 5}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == 6
