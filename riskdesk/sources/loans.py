@@ -134,8 +134,9 @@ def apply_update_batches(spark: SparkSession, book: DataFrame, updates: DataFram
     batches = updates.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
     if store.path_exists(spark, f"{applied_path}/_SUCCESS"):
         applied = spark.read.schema("batch_id string, applied_in int, rows long").parquet(applied_path)
-        batches = batches.join(applied, ["batch_id", "rows"], "left_anti")
-    pending = updates.join(batches, "batch_id", "left_semi")
+        batches = batches.alias("b").join(
+            applied.alias("a"), F.expr("b.batch_id <=> a.batch_id AND b.rows = a.rows"), "left_anti")
+    pending = updates.alias("u").join(batches.alias("b"), F.expr("u.batch_id <=> b.batch_id"), "left_semi")
     current = spark.read.parquet(f"{current_root}/v={versions[-1]}") if versions else book
     next_version = (versions[-1] + 1) if versions else 1
     target = f"{current_root}/v={next_version}"

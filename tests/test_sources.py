@@ -91,6 +91,18 @@ def test_grown_batches_and_half_written_records(spark, tmp_path):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_updates_without_a_batch_are_applied(spark, tmp_path):
+    from riskdesk.sources.loans import apply_update_batches, refresh_loan_book
+    from riskdesk.sources.tables import read_raw
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    book = read_raw(spark, data_dir, "loan_book")
+    updates = read_raw(spark, data_dir, "loan_updates").withColumn("batch_id", F.lit(None).cast("string"))
+    want = refresh_loan_book(book, updates)
+    for _ in range(2):
+        got = apply_update_batches(spark, book, updates, str(tmp_path / "state"))
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_old_price_file_read_again_keeps_the_correction(spark, tmp_path):
     from riskdesk.sources.csv_files import read_quote_csv
     from riskdesk.sources.prices import price_table
