@@ -32,7 +32,7 @@ PROPOSED = {
     "number": r"(?<![0-9A-Za-z])\(?[0-9][0-9\x20()./-]{5,22}[0-9](?![0-9A-Za-z])",
     "handle": (r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,40}(?: ?@ ?| ?[(\[] ?(?:at|@) ?[)\]] ?| at )[a-z0-9-]{2,40}"
                r"(?:\.| ?[(\[] ?dot ?[)\]] ?| dot )[a-z]{2,10}(?![a-z])"),
-    "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/-]{16,200}={0,2}(?![A-Za-z0-9_+/=-])",
+    "secret": r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+={0,2}(?![A-Za-z0-9_+/=-])",
 }
 KINDS = (*CHECKED, *PROPOSED)
 EXAMPLES = 6000
@@ -86,7 +86,7 @@ def _matches(docs: DataFrame) -> DataFrame:
         "*", text.rlike("[0-9]").alias("digit"), text.contains("@").alias("at"), text.contains("+").alias("plus"),
         text.rlike(r"(?i)[ (\[]at[ )\]]").alias("said_at"))
     # A pattern is only tried on texts that have a character it can't do without.
-    needed = {"email": F.col("at"), "phone": F.col("plus"), "handle": F.col("at") | F.col("said_at")}
+    needed = {"email": F.col("at"), "phone": F.col("plus"), "handle": F.col("at") | F.col("said_at"), "secret": F.lit(True)}
 
     def cut(kind: str, pattern: str) -> Column:
         parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
@@ -174,7 +174,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     fixed = F.filter("spans", lambda s: s["order"] < first)
     kept = F.filter("spans", lambda s: (s["order"] < first) | ~F.exists(
         fixed, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"))
-    return rows.join(spans.select(*columns, kept.alias("spans")), columns, "left").select(
-        "doc_id", F.transform(F.coalesce("spans", F.array()), lambda s: F.struct(
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version")).alias("r")
+    spans = spans.select(*columns, kept.alias("spans")).alias("s")
+    return rows.join(spans, F.expr("r.doc_id <=> s.doc_id AND r.version = s.version"), "left").select(
+        "r.doc_id", F.transform(F.coalesce("spans", F.array()), lambda s: F.struct(
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from riskdesk.llm import chat_format, language_id, lm_scoring, near_duplicates
+from riskdesk.llm import chat_format, language_id, lm_scoring, near_duplicates, personal_data
 from riskdesk.llm.common import text_bytes
 from riskdesk.llm.line_dedup import drop_boilerplate
 from riskdesk.llm.mixing import mix_sources
@@ -247,3 +247,15 @@ def test_every_text_with_a_letter_has_a_language(spark):
     assert {r["doc_id"] for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 2, 3, 4, 5}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == 6
+
+
+def test_secrets_are_proposed_at_any_length_and_without_digits(spark):
+    # made-up secrets
+    long, letters = hashlib.sha512(b"made up").hexdigest() * 3, "QzkWmXPlrTVbnHGfdSJcyEAu"
+    docs = spark.createDataFrame([(1, f'token = "{long}"'), (2, f"api_key={letters}"), (None, "write to a.b@c.example")],
+                                 "doc_id long, text string")
+    proposed = {r["value"] for r in personal_data._matches(docs).where("kind = 'secret'").collect()}
+    assert {long, letters} <= proposed
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in find_personal_data(docs).collect()}
+    assert got[1] == [("secret", 9, 9 + len(long))] and got[None] == [("email", 9, 22)]
+    assert got[2] == [("secret", 8, 32)]
