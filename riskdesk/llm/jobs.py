@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskdesk.llm import language_id, lm_scoring
+from riskdesk.llm.alignment import align_tokenizers, default_piece_model
 from riskdesk.llm.line_dedup import drop_boilerplate
+from riskdesk.llm.manifest import build_manifest, folded, leaf_hash, proof_digest
 from riskdesk.llm.mixing import mix_sources
 from riskdesk.llm.near_duplicates import near_duplicate_classes
 from riskdesk.llm.nearest import nearest_neighbours
 from riskdesk.llm.packing import pack_documents
 from riskdesk.llm.personal_data import CHECKED, find_personal_data
 from riskdesk.llm.quality_rules import judge_quality
+from riskdesk.llm.repeats import drop_repeats
 from riskdesk.llm.tokens import default_tokenizer
 
 
@@ -78,3 +81,33 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as tokens, packed into sequences of 1,024."""
     return pack_documents(_documents(spark, data_dir), default_tokenizer())
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, one tree a language, with a drill of its checks.
+
+    About every seventh document is presented with a wrong ``n_chars``; its recomputed root must then
+    differ from the manifest's (a null stays null and passes).
+    """
+    docs = _documents(spark, data_dir)
+
+    def leaf(n_chars: Column) -> Column:
+        return leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    drilled = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                         F.when(drilled, leaf(F.col("n_chars") + 1)).alias("presented"))
+    found = build_manifest(leaves, "lang", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded(F.coalesce("presented", "leaf"), F.col("proof")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that also stand elsewhere."""
+    return drop_repeats(_documents(spark, data_dir))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie beside each other in every document."""
+    return align_tokenizers(_documents(spark, data_dir), default_tokenizer(), default_piece_model())[0]
