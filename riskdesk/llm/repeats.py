@@ -126,7 +126,8 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, batches: int = BATCH
     index = SuffixIndex()
     for batch in range(batches):
         index.add(suffixes.where(F.pmod("_doc", F.lit(batches)) == batch).select("key"))
-    repeated = index.repeated().withColumn("closed", F.lit(True))
+    # keys to join with are written first, so that joins are free to split a key that very many rows have
+    repeated = materialise(index.repeated().withColumn("closed", F.lit(True)), "repeats/keys")
     marked = materialise(suffixes.join(repeated, "key", "left"), "repeats/marked")
     closed = marked.where("closed")
     # one anchor stands for all with the same key
@@ -138,11 +139,11 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, batches: int = BATCH
         F.struct(F.col("earlier").alias("near"), F.col("lo"), (F.col("split") - 1).alias("hi")))).alias("half")).select(
         "_doc", "open", "half.*").where("near is not null")
     shared = halves.groupBy("near").agg(F.count("*").alias("n"), F.max("open").alias("any")).where("n > 1 and any")
-    doubtful = halves.join(shared.select("near"), "near", "left_semi").groupBy("_doc").agg(
+    doubtful = halves.join(materialise(shared.select("near"), "repeats/near"), "near", "left_semi").groupBy("_doc").agg(
         F.collect_set(F.struct("lo", "hi", "open")).alias("spans"))
     windows = materialise(_windows(docs.join(doubtful, "_doc"), length), "repeats/windows")
     twice = windows.groupBy("key").agg(F.count("*").alias("n"), F.max("open").alias("any")).where("n > 1 and any")
-    found = windows.where("open").join(twice.select("key"), "key", "left_semi")
+    found = windows.where("open").join(materialise(twice.select("key"), "repeats/twice"), "key", "left_semi")
     return closed.select("_doc", "lo", "hi").unionByName(found.select("_doc", F.col("at").alias("lo"), F.col("at").alias("hi")))
 
 
