@@ -63,3 +63,27 @@ def running_totals(df: DataFrame, order: Sequence[Column], sum_cols: Sequence[st
         *df.columns,
         *[(F.coalesce(f"_offset_{c}", zero) + F.coalesce(F.sum(c).over(inside), zero)).alias(f"{c}_before")
           for c in sum_cols])
+
+
+def last_known(df: DataFrame, order: Sequence[Column], value_col: str, partition_cols: Sequence[str],
+               rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """``df`` with each null of ``value_col`` filled by the latest value before it in ``order``,
+    within its partition. A partition of any size is split over several ranges, as above."""
+    parts = list(partition_cols)
+    ranged = in_ranges(df, [*[F.col(c) for c in parts], *order], rows_per_range)
+    place = F.struct(*order)
+    latest = ranged.groupBy(*parts, "_range").agg(
+        F.max_by(value_col, F.when(F.col(value_col).isNotNull(), place)).alias("_latest"))
+    group = Window.partitionBy(*parts)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = latest.select(
+        *[F.col(c).alias(f"_part_{i}") for i, c in enumerate(parts)], F.col("_range").alias("_part_range"),
+        F.min("_range").over(group).alias("_first_range"),
+        F.last("_latest", ignorenulls=True).over(earlier).alias("_carried")).where("_part_range > _first_range")
+    cond = ranged["_range"] == carried["_part_range"]
+    for i, c in enumerate(parts):
+        cond = cond & ranged[c].eqNullSafe(carried[f"_part_{i}"])
+    inside = Window.partitionBy(*parts, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = F.coalesce(F.last(value_col, ignorenulls=True).over(inside), F.col("_carried"))
+    return ranged.join(carried, cond, "left").select(
+        *[c for c in df.columns if c != value_col], filled.alias(value_col))

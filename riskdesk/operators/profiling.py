@@ -160,14 +160,14 @@ def histograms(long: DataFrame, keys: Sequence[str], bins: int = 30) -> DataFram
     its own edges (min to max, widened by 0.5 when constant), empty bins kept.
 
     ``long`` has the ``keys`` columns and a non-null ``value`` column. The edge
-    table has one row per group and is broadcast; its size is the number of
-    groups, which the caller fixes (a handful of cohorts and measures).
+    table has one row per group. Whether it is sent to every task is left to adaptive
+    execution, which knows its size.
     """
     keys = list(keys)
     stats = long.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     lo, width = _edges(F.col("lo"), F.col("hi"), bins)
     edges = stats.select(*keys, lo.alias("lo"), width.alias("w"))
-    counted = (long.join(F.broadcast(edges), keys)
+    counted = (long.join(edges, keys)
                .withColumn("bin", bin_index(F.col("value"), F.col("lo"), F.col("w"), bins))
                .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n")))
     grid = edges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))

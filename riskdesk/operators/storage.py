@@ -16,7 +16,7 @@ the per-contract aggregation that follows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskdesk.functions import is_month_end, month_ends_between
@@ -30,6 +30,7 @@ VALUATION_COLUMNS = [
     "sale_revenue", "gross_margin", "storage_months", "storage_cost", "handling_cost",
     "net_value",
 ]
+FORECAST_VALUATION_COLUMNS = [*VALUATION_COLUMNS[:3], "forecast_legs", *VALUATION_COLUMNS[3:]]
 
 
 def distinct_legs(legs: DataFrame) -> DataFrame:
@@ -58,9 +59,29 @@ def _money(col):
     return col.cast("double")
 
 
+def leg_table(legs: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every distinct leg with the terms of its contract and its price, for use by several reports.
+
+    ``known`` is null for a leg without a contract. ``price_mark`` says where the price comes from:
+    ``quoted``, or ``unpriced`` without one.
+    """
+    terms = contracts.select(
+        "contract_id", "series_id", "injection_rate", "withdrawal_rate", "injection_fee",
+        "withdrawal_fee", "transport_fee", "monthly_storage_fee", F.lit(True).alias("known"))
+    return (distinct_legs(legs).join(terms, "contract_id", "left")
+            .join(_price_lookup(prices), ["series_id", "leg_date"], "left")
+            .withColumn("price_mark", F.when(F.col("price").isNull(), "unpriced").otherwise("quoted")))
+
+
 def value_contracts_detail(legs: DataFrame, contracts: DataFrame, prices: DataFrame,
                            on_missing: str = "null") -> DataFrame:
-    """Valuation of every contract that has a leg, with its ``series_id``.
+    """``value_legs`` for legs that are not priced yet."""
+    return value_legs(leg_table(legs, contracts, prices), on_missing)
+
+
+def value_legs(priced: DataFrame, on_missing: str = "null") -> DataFrame:
+    """Valuation of every contract that has a leg in a ``leg_table``, with its ``series_id``
+    and ``forecast_legs``, the number of legs at forecast prices.
 
     ``on_missing='null'`` nulls the money amounts of a contract with an unpriced
     leg; ``on_missing='raise'`` fails the job instead, for books that must be
@@ -68,11 +89,7 @@ def value_contracts_detail(legs: DataFrame, contracts: DataFrame, prices: DataFr
     """
     if on_missing not in ("null", "raise"):
         raise ValueError("on_missing must be 'null' or 'raise'")
-    terms = contracts.select(
-        "contract_id", "series_id", "injection_rate", "withdrawal_rate", "injection_fee",
-        "withdrawal_fee", "transport_fee", "monthly_storage_fee")
-    rows = (distinct_legs(legs).join(terms, "contract_id")
-            .join(_price_lookup(prices), ["series_id", "leg_date"], "left"))
+    rows = priced.where(F.col("known"))
     inject = F.col("side") == INJECT
     withdraw = F.col("side") == WITHDRAW
     per_contract = rows.groupBy("contract_id").agg(
@@ -85,6 +102,7 @@ def value_contracts_detail(legs: DataFrame, contracts: DataFrame, prices: DataFr
         F.count_if(inject).alias("n_inject"),
         F.count_if(withdraw).alias("n_withdraw"),
         F.count_if(F.col("price").isNull()).alias("unpriced_legs"),
+        F.count_if(F.col("price_mark") == "forecast").cast("int").alias("forecast_legs"),
         F.sum(F.when(inject, F.col("price") * F.col("injection_rate"))).alias("purchase"),
         F.sum(F.when(withdraw, F.col("price") * F.col("withdrawal_rate"))).alias("sale"),
         F.min(F.when(inject, F.col("leg_date"))).alias("first_inject"),
@@ -109,7 +127,7 @@ def value_contracts_detail(legs: DataFrame, contracts: DataFrame, prices: DataFr
             .withColumns({"storage_cost": storage_cost, "handling_cost": handling})
             .withColumn("net_value", F.col("gross_margin") - F.col("storage_cost")
                         - F.col("handling_cost"))
-            .select("series_id", *[F.col(c).cast("int") if c in ("n_inject", "n_withdraw",
+            .select("series_id", "forecast_legs", *[F.col(c).cast("int") if c in ("n_inject", "n_withdraw",
                                                                   "unpriced_legs") else F.col(c)
                                    for c in VALUATION_COLUMNS]))
 
@@ -127,21 +145,21 @@ def value_contracts(legs: DataFrame, contracts: DataFrame, prices: DataFrame,
     return value_contracts_detail(legs, contracts, prices, on_missing).select(*VALUATION_COLUMNS)
 
 
-def value_on_forecasts(legs: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
-    """``value_contracts`` for contracts that reach beyond the last quote.
+def with_forecasts(priced: DataFrame, prices: DataFrame) -> DataFrame:
+    """A ``leg_table`` in which legs at month-ends after the last quote of their series have the forecast
+    price, marked ``forecast``, so that values resting on forecasts can be told apart."""
+    dates = priced.where(F.col("price").isNull()).select("series_id", F.col("leg_date").alias("price_date")).distinct()
+    forecasts = series.forecast_on(dates, prices).select(
+        "series_id", F.col("price_date").alias("leg_date"), F.col("price").alias("forecast"))
+    found = priced.join(forecasts, ["series_id", "leg_date"], "left")
+    mark = F.when(F.col("price").isNull() & F.col("forecast").isNotNull(), "forecast").otherwise(F.col("price_mark"))
+    return found.withColumns({"price_mark": mark, "price": F.coalesce("price", "forecast")}).drop("forecast")
 
-    Legs at month-ends after the last quote of their series are valued at the forecast
-    price, all others at the quoted one. ``forecast_legs`` counts the former, so that
-    values resting on forecasts can be told apart.
-    """
-    dates = priced_legs(legs, contracts, prices).where(F.col("price").isNull()).select(
-        "series_id", F.col("leg_date").alias("price_date")).distinct()
-    forecasts = series.forecast_on(dates, prices).checkpoint()
-    forecast_legs = (priced_legs(legs, contracts, forecasts).where(F.col("price").isNotNull())
-                     .groupBy("contract_id").agg(F.count(F.lit(1)).cast("int").alias("forecast_legs")))
-    known = prices.select("series_id", "price_date", "price").unionByName(forecasts)
-    return (value_contracts(legs, contracts, known).join(forecast_legs, "contract_id", "left")
-            .fillna(0, ["forecast_legs"]))
+
+def value_on_forecasts(legs: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
+    """``value_contracts`` with forecast prices beyond the last quote; see ``with_forecasts``."""
+    priced = with_forecasts(leg_table(legs, contracts, prices), prices)
+    return value_legs(priced).select(*FORECAST_VALUATION_COLUMNS)
 
 
 def value_by_series(valuation_detail: DataFrame) -> DataFrame:
@@ -199,15 +217,16 @@ def inventory_check(legs: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def legs_without_price(legs: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every distinct leg that cannot be priced, with the first reason that applies:
+    """``unpriced_legs`` for legs that are not priced yet."""
+    return unpriced_legs(leg_table(legs, contracts, prices), prices)
+
+
+def unpriced_legs(priced: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every leg of a ``leg_table`` that cannot be priced, with the first reason that applies:
     no_contract, no_series, no_date, not_month_end, outside_series, missing_quote."""
     span = prices.groupBy("series_id").agg(F.min("price_date").alias("first_date"),
                                            F.max("price_date").alias("last_date"))
-    known = contracts.select("contract_id", "series_id", F.lit(True).alias("known"))
-    rows = (distinct_legs(legs).join(known, "contract_id", "left")
-            .join(span, "series_id", "left")
-            .join(_price_lookup(prices), ["series_id", "leg_date"], "left")
-            .where(F.col("price").isNull()))
+    rows = priced.where(F.col("price").isNull()).join(span, "series_id", "left")
     d = F.col("leg_date")
     reason = (F.when(F.col("known").isNull(), "no_contract")
               .when(F.col("series_id").isNull() | F.col("first_date").isNull(), "no_series")
@@ -217,3 +236,43 @@ def legs_without_price(legs: DataFrame, contracts: DataFrame, prices: DataFrame)
               .otherwise("missing_quote"))
     return rows.select("contract_id", "leg_no", "side", "leg_date", "series_id",
                        reason.alias("reason"))
+
+
+def match_lots(legs: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
+    """The gas of every withdrawal and the injections it came from, oldest first, with the margin.
+
+    Laid end to end, a contract's injections and what its withdrawals took of them cover the same
+    stretch. Each piece between two neighbouring ends lies in one injection and one withdrawal, so the
+    matches follow from the order of the ends, without comparing pairs of legs. Gas never taken has no
+    withdrawal. What a withdrawal finds missing has no injection, and later ones don't make up for it.
+
+    A contract's legs are put in order in one task; a schedule has a handful of them.
+    """
+    dated = leg_table(legs, contracts, prices).where(
+        F.col("known") & F.col("leg_date").isNotNull())
+    order = Window.partitionBy("contract_id").orderBy("leg_date", "leg_no")
+    inject, withdraw = F.col("side") == INJECT, F.col("side") == WITHDRAW
+    into = F.when(inject, F.col("injection_rate")).otherwise(0)
+    out = F.when(withdraw, F.col("withdrawal_rate")).otherwise(0)
+    rows = dated.select("contract_id", "leg_no", "leg_date", "price", inject.alias("inject"),
+                        F.sum(into).over(order).alias("injected"), F.sum(out).over(order).alias("asked"))
+    # all gas missing so far: how far the running inventory ever fell below zero
+    missing = F.greatest(F.lit(0), F.max(F.col("asked") - F.col("injected")).over(order))
+    rows = rows.withColumn("missing", missing).withColumns({
+        "short": F.col("missing") - F.lag("missing", 1, 0).over(order),
+        "end": F.when(F.col("inject"), F.col("injected")).otherwise(F.col("asked") - F.col("missing"))})
+    leg = F.struct("leg_no", "price")
+    ends = rows.groupBy("contract_id", "end").agg(
+        F.min(F.when(F.col("inject"), F.struct("leg_date", leg.alias("leg")))).alias("i"),
+        F.min(F.when(~F.col("inject"), F.struct("leg_date", leg.alias("leg")))).alias("w"))
+    by_end = Window.partitionBy("contract_id").orderBy("end")
+    later = by_end.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    matched = ends.select(
+        "contract_id", (F.col("end") - F.lag("end", 1, 0).over(by_end)).alias("volume"),
+        F.first("i.leg", ignorenulls=True).over(later).alias("i"), F.first("w.leg", ignorenulls=True).over(later).alias("w"))
+    none = F.lit(None).cast(matched.schema["i"].dataType)
+    lots = matched.unionByName(rows.select("contract_id", F.col("short").alias("volume"), none.alias("i"), leg.alias("w")))
+    return lots.where("volume > 0").select(
+        "contract_id", F.col("i.leg_no").alias("inject_leg_no"), F.col("w.leg_no").alias("withdraw_leg_no"),
+        F.col("volume").cast("bigint").alias("volume"), F.col("i.price").alias("inject_price"),
+        F.col("w.price").alias("withdraw_price"), (F.col("volume") * (F.col("w.price") - F.col("i.price"))).alias("margin"))

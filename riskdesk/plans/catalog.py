@@ -20,6 +20,8 @@ JOBS: dict[str, Job] = {
     "value_storage_book": storage_book.value_storage_book,
     "storage_value_by_series": storage_book.storage_value_by_series,
     "storage_contract_seasonal_value": storage_book.storage_contract_seasonal_value,
+    "best_storage_schedule": storage_book.best_storage_schedule,
+    "storage_lot_margin": storage_book.storage_lot_margin,
     # price series
     "price_trend": price_series.price_trend,
     "price_seasonality": price_series.price_seasonality,
@@ -72,6 +74,11 @@ JOBS: dict[str, Job] = {
     "roc_curve": credit_book.roc_curve,
     "roc_auc": credit_book.roc_auc,
     "roc_auc_approx": credit_book.roc_auc_approx,
+    "loss_distribution": credit_book.loss_distribution,
+    "loan_state_at_score": credit_book.loan_state_at_score,
+    "rating_migration": credit_book.rating_migration,
+    "monotone_pd_calibration": credit_book.monotone_pd_calibration,
+    "auc_difference": credit_book.auc_difference,
     # models
     "logistic_pd_run": pd_models.logistic_pd_run,
     "rated_pd_run": pd_models.rated_pd_run,

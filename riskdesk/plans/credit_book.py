@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskdesk.functions import classify, round_half_even
-from riskdesk.operators import credit, metrics
+from riskdesk.operators import credit, history, metrics, score_reviews
+from riskdesk.operators import loss_distribution as loss_sums
 from riskdesk.sources import store
 from riskdesk.sources.tables import read_raw
 
@@ -141,6 +142,32 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc_binned(_scored_labelled(spark, data_dir))
 
 
+def loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large the loss of each portfolio could get: quantiles of its total, not only its mean."""
+    return loss_sums.loss_distribution(_losses(spark, data_dir))
+
+
+def loan_state_at_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score beside the loan values that held when it was made."""
+    return history.loan_state_at_score(*[read_raw(spark, data_dir, t) for t in ("loan_book", "loan_updates", "pd_scores")])
+
+
+def rating_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely borrowers are to move between ratings within a month and within a year."""
+    return history.rating_migration(read_raw(spark, data_dir, "loan_book"), read_raw(spark, data_dir, "loan_updates"))
+
+
+def monotone_pd_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rates per range of pd that never fall as the pd rises, for each scoring model."""
+    return score_reviews.monotone_calibration(_attached(spark, data_dir).where(F.col("default").isin(0, 1)))
+
+
+def auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one scoring model separates defaulters better than another, or only by chance."""
+    return score_reviews.auc_difference(_attached(spark, data_dir).where(F.col("default").isin(0, 1)))
+
+
+
 LATEST_SCORES_SQL = """
 SELECT customer_id, model, pd, scored_at FROM (
   SELECT *, row_number() OVER (

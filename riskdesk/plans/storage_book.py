@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskdesk.operators import storage
+from riskdesk.operators import schedules, series, storage
 from riskdesk.plans.sql_common import PRICE_TABLE_SQL
 from riskdesk.sources import prices as price_source
 from riskdesk.sources import store
@@ -61,18 +61,19 @@ def legs_without_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_storage_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every storage contract and write the valuation table.
 
-    The typed price table is written first and read back, so the valuation and
-    the unpriced-leg report share it without recomputing the quote validation.
-    Writes ``prices``, ``quarantine``, ``valuation`` and ``unpriced_legs`` under a
-    fresh run folder and returns the written valuation.
+    Quotes are parsed once and legs are priced once; both are written and read back for the
+    tables that follow from them. Writes ``checked`` (quotes), ``prices``, ``quarantine``, ``legs``,
+    ``valuation`` and ``unpriced_legs`` under a fresh run folder and returns the written valuation.
     """
     out = store.new_run_dir(spark, "value_storage_book")
     raw = read_raw(spark, data_dir, "price_marks")
     prices = price_source.ingest_price_marks(spark, raw, out)
     legs = read_raw(spark, data_dir, "contract_legs")
     contracts = read_raw(spark, data_dir, "storage_contracts")
-    store.write_table(storage.legs_without_price(legs, contracts, prices), f"{out}/unpriced_legs")
-    store.write_table(storage.value_contracts(legs, contracts, prices), f"{out}/valuation")
+    store.write_table(storage.leg_table(legs, contracts, prices), f"{out}/legs")
+    priced = spark.read.parquet(f"{out}/legs")
+    store.write_table(storage.unpriced_legs(priced, prices), f"{out}/unpriced_legs")
+    store.write_table(storage.value_legs(priced).select(*storage.VALUATION_COLUMNS), f"{out}/valuation")
     return spark.read.parquet(f"{out}/valuation")
 
 
@@ -82,8 +83,29 @@ def storage_value_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_contract_seasonal_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contract values with forecast prices for legs after the last quote, and how many legs use one."""
-    return storage.value_on_forecasts(*_book(spark, data_dir))
+    """Value the planned schedule of every contract, with forecast prices for legs after the last quote.
+
+    Writes ``legs`` (each with its price, marked quoted, forecast or unpriced) and ``valuation`` under a
+    fresh run folder and returns the written valuation.
+    """
+    out = store.new_run_dir(spark, "storage_contract_seasonal_value")
+    prices = _prices(spark, data_dir)
+    legs = storage.leg_table(read_raw(spark, data_dir, "planned_legs"), read_raw(spark, data_dir, "storage_contracts"), prices)
+    store.write_table(storage.with_forecasts(legs, prices), f"{out}/legs")
+    valuation = storage.value_legs(spark.read.parquet(f"{out}/legs")).select(*storage.FORECAST_VALUATION_COLUMNS)
+    store.write_table(valuation, f"{out}/valuation")
+    return spark.read.parquet(f"{out}/valuation")
+
+
+def best_storage_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When to inject and withdraw over the next twelve months to earn the most at forecast prices."""
+    return schedules.best_schedules(read_raw(spark, data_dir, "storage_contracts"),
+                                    series.price_forecast(_prices(spark, data_dir)))
+
+
+def storage_lot_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gas of every withdrawal and the injections it came from, oldest first, with the margin."""
+    return storage.match_lots(*_book(spark, data_dir))
 
 
 def value_storage_book_lazy(spark: SparkSession, data_dir: str) -> DataFrame:

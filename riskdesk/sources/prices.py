@@ -73,10 +73,12 @@ def price_table(raw: DataFrame) -> DataFrame:
 def ingest_price_marks(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Validate, quarantine and write the typed price table under ``out_dir``.
 
-    Writes ``out_dir/prices`` and ``out_dir/quarantine`` with overwrite, so a run
-    restarted after a stop leaves exactly one copy of each row. Returns the
-    written price table. The raw rows are read once for each table, not kept in memory.
+    The rows are parsed once, into ``out_dir/checked``. ``out_dir/prices`` and
+    ``out_dir/quarantine`` are made from that table. All are written with overwrite, so a run
+    restarted after a stop leaves exactly one copy of each row. Returns the written price table.
     """
-    store.write_table(rejected_quotes(raw), f"{out_dir}/quarantine")
-    store.write_table(price_table(raw), f"{out_dir}/prices")
+    store.write_table(validate_price_marks(raw), f"{out_dir}/checked")
+    checked = spark.read.parquet(f"{out_dir}/checked")
+    store.write_table(checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), f"{out_dir}/quarantine")
+    store.write_table(latest_quotes(checked.where(F.col("reason").isNull())), f"{out_dir}/prices")
     return spark.read.parquet(f"{out_dir}/prices")

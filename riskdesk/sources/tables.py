@@ -70,6 +70,7 @@ SCHEMAS = {
     "price_marks": PRICE_MARKS,
     "storage_contracts": STORAGE_CONTRACTS,
     "contract_legs": CONTRACT_LEGS,
+    "planned_legs": CONTRACT_LEGS,
     "loan_book": LOAN_BOOK,
     "loan_updates": LOAN_UPDATES,
     "pd_scores": PD_SCORES,
