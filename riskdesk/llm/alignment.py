@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,12 +26,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, processors
 
 from riskdesk.llm.common import materialise, text_blocks
+from riskdesk.llm.tokens import split_words, token_bytes
 
 #: Bytes of text whose words are looked at together, and characters tokenized in one call.
 BLOCK_BYTES, CALL_CHARS = 1 << 24, 1 << 10
-#: A space between words: no space before it and no white space after it.
-_BETWEEN_WORDS = re.compile(r"(?<=[^ ]) (?=\S)")
-_OPEN_SPACE = re.compile(r"\A | (?:\s|\Z)")
 _STATS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -49,12 +46,8 @@ class TokenPair:
         self.a.encode_special_tokens = True
         self.a.post_processor = processors.ByteLevel(trim_offsets=False)
         self.b = SentencePieceProcessor(model_file=piece_file)
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
-        byte_of = {chr(x): x for x in shown}
-        byte_of |= {chr(256 + i): x for i, x in enumerate(x for x in range(256) if x not in shown)}
-        self.a_bytes = [bytes(byte_of[c] for c in self.a.id_to_token(i)) if i < self.a.get_vocab_size(False)
-                        and all(c in byte_of for c in self.a.id_to_token(i)) else b""
-                        for i in range(self.a.get_vocab_size())]
+        self.a_bytes = token_bytes([self.a.id_to_token(i) for i in range(self.a.get_vocab_size(False))])
+        self.a_bytes += [b""] * (self.a.get_vocab_size() - len(self.a_bytes))
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
@@ -111,10 +104,6 @@ def _loaded(byte_file: str, piece_file: str) -> TokenPair:
     return TokenPair(byte_file, piece_file)
 
 
-def _words(text: str) -> list[str]:
-    return _BETWEEN_WORDS.split(text) if _OPEN_SPACE.search(text) else text.split(" ")
-
-
 def _aligned_words(words: list[str], pair: TokenPair) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """For each word: the numbers of _STATS (-1 if it can't be aligned); its links, as
     A id * size of B + B id; and its groups as text, a semicolon before each."""
@@ -169,7 +158,7 @@ def _blocks(docs: DataFrame, byte_file: str, piece_file: str, with_groups: bool)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, task = _loaded(byte_file, piece_file), TaskContext.get().partitionId()
         for block, (rows, _, _) in enumerate(text_blocks(batches, "text", BLOCK_BYTES, 1 << 20)):
-            docs_words = [_words(t) if t else [] for t in rows.column("text").to_pylist()]
+            docs_words = [split_words(t) if t else [] for t in rows.column("text").to_pylist()]
             number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(docs_words)))}
             flat = np.fromiter(map(number.__getitem__, chain.from_iterable(docs_words)), np.int64)
             sizes = np.array([len(ws) for ws in docs_words], np.int64)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskdesk.llm.common import materialise
-from riskdesk.llm.tokens import loaded_tokenizer
+from riskdesk.llm.tokens import loaded_encoder
 
 CAPACITY = 1024
 END_OF_TEXT = 2
@@ -37,12 +37,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     Returns doc_id, piece, start, length, ids_crc32 and, if asked for, the ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = loaded_tokenizer(tokenizer_file)
+        tokens = loaded_encoder(tokenizer_file)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = (tokens.encode(text.as_py()) if text.is_valid and len(text.as_py()) else b"") + end
+                ids = (tokens.encode(text.as_py()) if text.is_valid else b"") + end
                 n = len(ids) // 4
                 cuts = [0, *range(n - (n - 1) // capacity * capacity, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
