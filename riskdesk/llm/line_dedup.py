@@ -2,36 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskdesk.llm.common import materialise
-from riskdesk.llm.near_duplicates import near_duplicate_classes
 
 MAX_SHARE = 0.05
 MIN_PAGES = 5
 
 
+def _drawn_line(lines: Column, draw: int) -> Column:
+    """A line chosen so that altered copies of a page mostly choose the same one.
+
+    Each line gets a number from its hash, and the smallest wins. Longer lines get smaller numbers, so
+    two pages agree with a chance of the share of their text that they have in common.
+    """
+    def number(line: Column) -> Column:
+        chance = (F.shiftrightunsigned(F.xxhash64(line, F.lit(draw)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
+        return F.struct(-F.log(chance) / F.length(line), F.xxhash64(line).alias("hash"))
+
+    return F.coalesce(F.array_min(F.transform(lines, number))["hash"], F.lit(0).cast("long"))
+
+
+def _distinct_pages(docs: DataFrame, host_col: str) -> DataFrame:
+    """``host``, ``page`` and the hashes of its ``lines``, without pages that are most likely altered copies.
+
+    Each page draws two lines. Of all pages of a host that drew the same one, only the first is kept, and a
+    page has to be the first for both. An altered copy that shares four fifths of its text with others stays
+    with a chance of one in 25.
+    """
+    host = F.coalesce(F.concat(F.lit("1"), F.col(f"`{host_col}`").cast("string")), F.lit("0"))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    pages = docs.where(F.col("text").isNotNull()).select(
+        host.alias("host"), F.xxhash64("text").alias("page"), lines.alias("lines"))
+    kept = pages = materialise(pages.select(
+        "host", "page", *[_drawn_line(F.col("lines"), d).alias(f"draw{d}") for d in (0, 1)],
+        F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("lines")), "line_dedup/pages")
+    for draw in ("draw0", "draw1"):
+        first = pages.groupBy("host", draw).agg(F.min("page").alias("page")).select("host", "page")
+        kept = kept.join(first, ["host", "page"], "left_semi")
+    return kept.select("host", "page", "lines").dropDuplicates(["host", "page"])
+
+
 def boilerplate_lines(docs: DataFrame, host_col: str = "source", max_share: float = MAX_SHARE,
                       min_pages: int = MIN_PAGES) -> DataFrame:
-    """For each host, the hashes of lines found on more than ``max_share`` of its pages.
+    """For each ``host``, the hashes of ``lines`` found on more than ``max_share`` of its pages.
 
-    A page and its near copies count once for a host, so that a page copied many times
-    isn't taken for boilerplate. Lines without a letter, digit or sign don't count, nor do lines on
+    Copies of a page, altered ones too, count about once (see ``_distinct_pages``), so that a page copied
+    many times isn't taken for boilerplate. Lines of white space don't count, nor do lines on
     fewer than ``min_pages`` pages. A host can only have 1 / ``max_share`` times as many
     such lines as a page has on average, so its list stays short at any size.
     """
-    pages = docs.where(F.col("text").isNotNull()).select(
-        F.col(host_col).alias("host"), F.xxhash64("text").alias("doc_id"), "text")
-    classes = near_duplicate_classes(pages.select("doc_id", "text").dropDuplicates(["doc_id"]))
-    pages = pages.join(classes, "doc_id").select("host", F.col("class_id").alias("page"), "text")
-    lines = pages.select("host", "page", F.explode(F.split("text", "\n")).alias("line")).where(F.trim("line") != "")
-    on_pages = lines.groupBy("host", F.xxhash64("line").alias("line")).agg(
-        F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages)
-    totals = pages.groupBy("host").agg(F.count_distinct("page").alias("pages"))
-    frequent = on_pages.alias("l").join(totals.alias("t"), F.expr("l.host <=> t.host")).where(
-        F.col("n") > max_share * F.col("pages"))
-    return frequent.groupBy("l.host").agg(F.collect_list("line").alias("lines"))
+    pages = materialise(_distinct_pages(docs, host_col), "line_dedup/distinct")
+    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    counted = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    return counted.where(F.col("n") >= min_pages).join(totals, "host").where(F.col("n") > max_share * F.col("pages")).groupBy(
+        F.when(F.col("host") != "0", F.substring("host", 2, 1 << 30)).alias("host")).agg(F.collect_list("line").alias("lines"))
 
 
 def drop_boilerplate(docs: DataFrame, host_col: str = "source", max_share: float = MAX_SHARE,

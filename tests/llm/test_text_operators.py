@@ -136,6 +136,19 @@ def test_boilerplate_goes_and_copied_pages_stay(spark):
     assert got[105]["text"] == "copied page\nwith two lines" and got[200]["text"] is None and got[201]["text"] == ""
 
 
+def test_altered_copies_are_no_boilerplate(spark):
+    # made-up pages: a third of the site is one page with one of its ten lines changed
+    rng = random.Random(7)
+    shared = [_text(rng, 9) for _ in range(10)]
+    rows = [(i, "a", "\n".join([_text(rng, 12) for _ in range(6)] + ["All rights reserved"])) for i in range(600)]
+    for i in range(600, 900):
+        rows.append((i, "a", "\n".join(_text(rng, 9) if k == i % 10 else line for k, line in enumerate(shared))))
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r["doc_id"]: r["n_dropped"] for r in drop_boilerplate(docs).collect()}
+    assert {got[i] for i in range(600)} == {1} and {got[i] for i in range(600, 900)} == {0}
+
+
 def test_quality_counts(docs, spark):
     got = {r["doc_id"]: r for r in judge_quality(docs).collect()}
     assert got[91]["n_words"] == 0 and not got[91]["kept"] and got[95]["base_failed"]
