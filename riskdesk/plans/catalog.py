@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
     "price_seasonality": price_series.price_seasonality,
     "price_forecast": price_series.price_forecast,
     "price_forecast_backtest": price_series.price_forecast_backtest,
+    "price_change_points": price_series.price_change_points,
     "price_series_coverage": price_series.price_series_coverage,
     "first_price_rows": price_series.first_price_rows,
     # loan book
@@ -35,6 +36,7 @@ JOBS: dict[str, Job] = {
     "loan_column_profile": loan_book.loan_column_profile,
     "loan_summary_stats": loan_book.loan_summary_stats,
     "loan_summary_stats_approx": loan_book.loan_summary_stats_approx,
+    "mergeable_loan_stats": loan_book.mergeable_loan_stats,
     "default_label_counts": loan_book.default_label_counts,
     "loans_by_years_employed": loan_book.loans_by_years_employed,
     "loans_by_credit_lines": loan_book.loans_by_credit_lines,
@@ -91,6 +93,7 @@ JOBS: dict[str, Job] = {
     "book_loss_report": model_reviews.book_loss_report,
     # streams
     "stream_price_marks": streams.stream_price_marks,
+    "late_quote_alerts": streams.late_quote_alerts,
     "stream_loan_updates": streams.stream_loan_updates,
     "stream_portfolio_expected_loss": streams.stream_portfolio_expected_loss,
 }

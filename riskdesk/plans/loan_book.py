@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskdesk.functions import fico_rating, holdout_is_test
-from riskdesk.operators import bands, credit, profiling
+from riskdesk.operators import bands, credit, profiling, running_stats
 from riskdesk.sources import loans as loan_source
 from riskdesk.sources import store
 from riskdesk.sources.tables import LOAN_BOOK_COLUMNS, read_raw
@@ -57,6 +57,15 @@ def loan_summary_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.summary_stats(_loans(spark, data_dir), SUMMARY_COLUMNS, exact=False)
 
 
+def mergeable_loan_stats(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Statistics of all loan updates delivered up to each batch, from one stored summary per batch.
+
+    Given the state folder of an earlier run, only batches that it lacks are read."""
+    out = state_dir or store.new_run_dir(spark, "mergeable_loan_stats")
+    updates = read_raw(spark, data_dir, "loan_updates")
+    return running_stats.running_stats(running_stats.add_batches(spark, updates, SUMMARY_COLUMNS, out))
+
+
 def default_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers per observed label."""
     return profiling.value_counts(_loans(spark, data_dir), "default")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskdesk.operators import series
+from riskdesk.operators import change_points, series
 from riskdesk.plans.sql_common import PRICE_TABLE_SQL, VALID_QUOTES_SQL
 from riskdesk.sources import prices as price_source
 from riskdesk.sources import store
@@ -74,6 +74,11 @@ SELECT series_id, count(*) AS n, min(price_date) AS first_date, max(price_date)
 FROM x GROUP BY series_id
 """
 
+def price_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates at which the trend of a series broke, and the trend before and after."""
+    return change_points.price_change_points(_prices(spark, data_dir))
+
+
 PRICE_TREND_SQL = _TREND_SQL
 
 _SEASON_SQL = f"""

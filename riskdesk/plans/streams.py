@@ -16,7 +16,7 @@ from riskdesk.sources import prices as price_source
 from riskdesk.sources import loans as loan_source
 from riskdesk.sources import store
 from riskdesk.sources.tables import read_raw
-from riskdesk.streaming import upserts
+from riskdesk.streaming import late_quotes, upserts
 
 
 def stream_price_marks(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -29,6 +29,13 @@ def stream_price_marks(spark: SparkSession, data_dir: str, state_dir: str | None
     return current if current is not None else price_source.price_table(raw.limit(0))
 
 
+def late_quote_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every month-end quote that did not come in time, from streamed quote rows."""
+    out = state_dir or store.new_run_dir(spark, "late_quote_alerts")
+    late_quotes.start_quote_watch(spark, upserts.read_stream(spark, data_dir, "price_marks"), out).awaitTermination()
+    return late_quotes.late_quotes(spark, out)
+
+
 def stream_loan_updates(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The current loan book maintained from streamed update rows."""
     out = state_dir or store.new_run_dir(spark, "stream_loan_updates")

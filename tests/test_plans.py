@@ -16,7 +16,8 @@ LAZY = [n for n in JOBS if n not in {
     "refresh_loan_book", "attach_scores", "expected_loss_per_loan", "logistic_pd_run",
     "rated_pd_run", "rating_only_pd_run", "score_refreshed_book", "boosted_pd_run",
     "rating_model_comparison", "refit_pd_model", "book_loss_report",
-    "best_storage_schedule", "loss_distribution", "monotone_pd_calibration",  # numpy inside tasks
+    "best_storage_schedule", "loss_distribution", "monotone_pd_calibration", "price_change_points",
+    "late_quote_alerts", "mergeable_loan_stats",  # numpy inside tasks
     "stream_price_marks", "stream_loan_updates", "stream_portfolio_expected_loss"}]
 
 
