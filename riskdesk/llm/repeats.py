@@ -7,7 +7,7 @@ hash. Equal windows have their anchor at the same place, so about one suffix in
 The index is a family of sorted tables. Each batch of documents gets its own, ordered by the fingerprint of
 all bytes that an anchor's windows hold; two tables of as many batches are merged, so that many batches make
 only a few tables. One scan over them finds the anchors whose windows all repeat. Other anchors matter only
-where a repeat begins or ends: there the windows are compared one by one.
+where a repeat begins or ends: there the windows are compared in short runs, and what is left one by one.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ LENGTH = 400
 BATCHES = 4
 #: Bytes whose hash decides which place of a window is its anchor.
 _SEED = 16
+#: Windows are first compared in runs of so many that start side by side.
+_RUN = 16
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, total, length: int) -> tuple[np.ndarray, ...]:
@@ -53,7 +55,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, total, length: int) -> tuple
 
 def _suffixes(docs: DataFrame, length: int) -> DataFrame:
     """The anchors of all texts (_doc, text): ``key`` of all bytes in its windows ``lo`` to ``hi``; and
-    ``later`` and ``earlier``, keys of bytes held by all its windows that start at ``split`` or later, or before."""
+    ``later`` and ``earlier``, keys of bytes held by all its windows that start less than half a length before the
+    ``anchor``, or more."""
     half = length // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,11 +73,11 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch({
                 "_doc": rows.column("_doc").take(pa.array(doc)), "key": total(lo, hi + length).view(np.int64),
                 "lo": pa.array(lo - begin, pa.int32()), "hi": pa.array(hi - begin, pa.int32()),
-                "split": pa.array(split - begin, pa.int32()), "later": pa.array(near[0], mask=~later),
+                "anchor": pa.array(anchor - begin, pa.int32()), "later": pa.array(near[0], mask=~later),
                 "earlier": pa.array(near[1], mask=~earlier)})
 
     return docs.select("_doc", "text").mapInArrow(
-        run, "_doc long, key long, lo int, hi int, split int, later long, earlier long")
+        run, "_doc long, key long, lo int, hi int, anchor int, later long, earlier long")
 
 
 class SuffixIndex:
@@ -102,22 +105,39 @@ def _counted(keys: DataFrame) -> DataFrame:
     return keys.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _windows(docs: DataFrame, length: int) -> DataFrame:
-    """The fingerprint of every window in ``spans`` (lo, hi, open) of texts (_doc, text, spans)."""
+def _runs(docs: DataFrame, length: int) -> DataFrame:
+    """The windows in ``spans`` (anchor, lo, hi, open) of texts (_doc, text, spans), in runs of ``_RUN`` side by side.
+
+    Runs are counted from the anchor, so equal windows fall into the same one. ``key`` is the fingerprint
+    of the bytes that all windows of a full run hold, ``windows`` has those of its windows from ``lo`` on.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches, "text"):
             total = rolling_hashes(data)
             spans = rows.column("spans")
             doc = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
-            lo, hi, open_ = (spans.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
-            sizes = hi - lo + 1
-            at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - lo, sizes)
-            begin = np.repeat(offsets[doc], sizes) + at
+            anchor, lo, hi, open_ = (spans.flatten().field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4))
+            first, last = (anchor - hi) // _RUN, (anchor - lo) // _RUN
+            sizes = last - first + 1
+            of = np.repeat(np.arange(len(doc)), sizes)
+            number = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - first, sizes)
+            to = anchor[of] - number * _RUN  # the last window of a full run
+            lo, hi, begin = np.maximum(to - _RUN + 1, lo[of]), np.minimum(to, hi[of]), offsets[doc[of]]
+            ends = np.cumsum(hi - lo + 1)
+            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin + hi + 1 - ends, hi - lo + 1)
             yield pa.record_batch({
-                "key": total(begin, begin + length).view(np.int64), "at": pa.array(at, pa.int32()),
-                "_doc": rows.column("_doc").take(pa.array(np.repeat(doc, sizes))), "open": np.repeat(open_, sizes)})
+                "key": total(begin + to, begin + to + length - _RUN + 1).view(np.int64),
+                "_doc": rows.column("_doc").take(pa.array(doc[of])), "lo": pa.array(lo, pa.int32()), "open": pa.array(open_[of] > 0),
+                "windows": pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), total(at, at + length).view(np.int64))})
+
+    return docs.select("_doc", "text", "spans").mapInArrow(
+        run, "key long, _doc long, lo int, open boolean, windows array<long>")
+
 
-    return docs.select("_doc", "text", "spans").mapInArrow(run, "key long, at int, _doc long, open boolean")
+def _shared(rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose ``key`` several have, if one of them is open."""
+    keys = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("open").alias("any")).where("n > 1 and any")
+    return rows.join(materialise(keys.select("key"), "repeats/shared"), "key", "left_semi")
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES) -> DataFrame:
@@ -131,20 +151,19 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, batches: int = BATCH
     marked = materialise(suffixes.join(repeated, "key", "left"), "repeats/marked")
     closed = marked.where("closed")
     # one anchor stands for all with the same key
-    columns = ["_doc", "lo", "hi", "split", "later", "earlier"]
+    columns = ["_doc", "lo", "hi", "anchor", "later", "earlier"]
     single = closed.groupBy("key").agg(*[F.first(c).alias(c) for c in columns]).select(*columns, F.lit(False).alias("open"))
     single = single.unionByName(marked.where("closed is null").select(*columns, F.lit(True).alias("open")))
-    halves = single.select("_doc", "open", F.explode(F.array(
-        F.struct(F.col("later").alias("near"), F.col("split").alias("lo"), F.col("hi")),
-        F.struct(F.col("earlier").alias("near"), F.col("lo"), (F.col("split") - 1).alias("hi")))).alias("half")).select(
-        "_doc", "open", "half.*").where("near is not null")
-    shared = halves.groupBy("near").agg(F.count("*").alias("n"), F.max("open").alias("any")).where("n > 1 and any")
-    doubtful = halves.join(materialise(shared.select("near"), "repeats/near"), "near", "left_semi").groupBy("_doc").agg(
-        F.collect_set(F.struct("lo", "hi", "open")).alias("spans"))
-    windows = materialise(_windows(docs.join(doubtful, "_doc"), length), "repeats/windows")
-    twice = windows.groupBy("key").agg(F.count("*").alias("n"), F.max("open").alias("any")).where("n > 1 and any")
-    found = windows.where("open").join(materialise(twice.select("key"), "repeats/twice"), "key", "left_semi")
-    return closed.select("_doc", "lo", "hi").unionByName(found.select("_doc", F.col("at").alias("lo"), F.col("at").alias("hi")))
+    half = F.col("anchor") - length // 2
+    spans = _shared(single.select("_doc", "anchor", "open", F.explode(F.array(
+        F.struct(F.col("later").alias("key"), F.greatest("lo", half + 1).alias("lo"), F.col("hi")),
+        F.struct(F.col("earlier").alias("key"), F.col("lo"), F.least("hi", half).alias("hi")))).alias("half")).select(
+        "_doc", "anchor", "open", "half.*").where("key is not null"))
+    listed = spans.groupBy("_doc").agg(F.collect_set(F.struct("anchor", "lo", "hi", "open")).alias("spans"))
+    runs = _shared(materialise(_runs(docs.join(listed, "_doc"), length), "repeats/runs"))
+    windows = _shared(runs.select("_doc", "open", "lo", F.posexplode("windows").alias("place", "key")))
+    at = F.col("lo") + F.col("place")
+    return closed.select("_doc", "lo", "hi").unionByName(windows.where("open").select("_doc", at.alias("lo"), at.alias("hi")))
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, with_text: bool = False) -> DataFrame:
