@@ -74,8 +74,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every document fits the corpus: its pseudo log-likelihood."""
-    docs = _documents(spark, data_dir)
-    return lm_scoring.score(docs, lm_scoring.train(docs))
+    return lm_scoring.score_corpus(_documents(spark, data_dir))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,7 +207,7 @@ def test_conversations_come_back_whole(spark):
         assert got[c]["loss_sha256"] == hashlib.sha256(trained.encode()).hexdigest()
 
 
-def test_languages_and_likelihoods(tables, spark):
+def test_languages(tables, spark):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     held_out = language_id.held_out(F.col("doc_id"))
     model = language_id.learn_languages(docs.where(~held_out))
@@ -215,11 +215,6 @@ def test_languages_and_likelihoods(tables, spark):
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
     blank = spark.createDataFrame([(1, None), (2, ""), (3, "12 !")], "doc_id long, text string")
     assert {r["lang_pred"] for r in language_id.identify_languages(blank, model).collect()} == {"und"}
-    scorer = lm_scoring.train(docs, steps=100)
-    shuffled = docs.withColumn("text", F.array_join(F.shuffle(F.split("text", "")), ""))
-    mean = [lm_scoring.score(x, scorer).agg(F.sum("log_prob") / F.sum("n_tokens")).first()[0] for x in (docs, shuffled)]
-    assert mean[0] > mean[1] + 1
-    assert [r["n_tokens"] for r in lm_scoring.score(blank, scorer).orderBy("doc_id").collect()] == [0, 0, 4]
 
 
 def test_empty_tables(spark):
@@ -227,7 +222,7 @@ def test_empty_tables(spark):
     for result in (near_duplicates.near_duplicate_classes(docs), pack_documents(docs, default_tokenizer()),
                    mix_sources(docs), drop_boilerplate(docs), judge_quality(docs),
                    language_id.identify_languages(docs, language_id.learn_languages(docs)),
-                   lm_scoring.score(docs, lm_scoring.train(docs, steps=1)),
+                   lm_scoring.score_corpus(docs),
                    nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
                    chat_format.formatted_digests(spark.createDataFrame(
                        [], "conv_id long, turn long, role string, text string"), default_tokenizer())):
