@@ -25,12 +25,12 @@ from riskdesk.llm.common import materialise, text_blocks, word_hashes
 #: Words seen on each side.
 REACH = 3
 #: The network first predicts one of so many groups of words, then one of as many words in it.
-GROUPS = 64
+GROUPS = 32
 _RARE = GROUPS * GROUPS - 1
 _OUTSIDE = _RARE + 1
 _WIDTH = 32
 #: Words in one step of the training.
-_STEP = 2048
+_STEP = 4096
 #: Parameters are summed over all tasks in rows of so many.
 _ROW = 64
 _SHAPES = {"words": (_OUTSIDE + 1, _WIDTH), "places": (2 * REACH, _WIDTH), "bias": (_WIDTH,),
@@ -104,9 +104,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         run, "_row long, doc_id long, ids binary, rare array<struct<word: long, n: long>>"), "likelihood/texts")
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _choice(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the ``chosen`` column in each row of ``scores``, and the slopes of its negative."""
+    rows = np.arange(len(chosen))
+    chances = np.exp(scores - scores.max())
+    total = chances @ np.ones(chances.shape[1], chances.dtype)
+    if not total.all():  # scores too far apart for one scale
+        chances = np.exp(scores - scores.max(axis=1, keepdims=True))
+        total = chances.sum(axis=1)
+    found = np.log(np.maximum(chances[rows, chosen], 1e-37) / total)
+    chances /= total[:, None]
+    chances[rows, chosen] -= 1
+    return found, chances
 
 
 def predict(net: dict[str, np.ndarray], ids: np.ndarray, slopes: bool = False) -> tuple[np.ndarray, dict | None]:
@@ -115,28 +124,24 @@ def predict(net: dict[str, np.ndarray], ids: np.ndarray, slopes: bool = False) -
     seen, n = net["words"][ids], len(ids) - 2 * REACH
     near = [seen[REACH + o:REACH + o + n] for o in _OFFSETS]
     inner = np.tanh(sum(x * w for x, w in zip(near, net["places"])) + net["bias"])
-    wanted = ids[REACH:REACH + n].astype(np.int64)
+    wanted = ids[REACH:REACH + n]
     at = np.argsort(wanted, kind="stable")
     at = at[:np.searchsorted(wanted[at], _OUTSIDE)]  # words by group, places outside texts dropped
-    group, member = np.divmod(wanted[at], GROUPS)
-    inner, rows = inner[at], np.arange(len(at))
-    groups = _log_softmax(inner @ net["group"] + net["group_bias"])
-    found = groups[rows, group]
-    edges = np.searchsorted(group, np.arange(GROUPS + 1))
+    if not len(at):
+        return np.zeros(n, np.float32), None
+    group, member = np.divmod(wanted[at].astype(np.int64), GROUPS)
+    inner = inner[at]
+    found, off = _choice(inner @ net["group"] + net["group_bias"], group)
     if slopes:
         out = {k: np.zeros(s, np.float32) for k, s in _SHAPES.items()}
-        off = np.exp(groups)
-        off[rows, group] -= 1
         out["group"], out["group_bias"] = inner.T @ off, off.sum(axis=0)
         back = off @ net["group"].T
+    edges = np.searchsorted(group, np.arange(GROUPS + 1))
     for g in np.flatnonzero(np.diff(edges)):
         part = slice(edges[g], edges[g + 1])
-        members = _log_softmax(inner[part] @ net["member"][g] + net["member_bias"][g])
-        here = np.arange(len(members))
-        found[part] += members[here, member[part]]
+        more, off = _choice(inner[part] @ net["member"][g] + net["member_bias"][g], member[part])
+        found[part] += more
         if slopes:
-            off = np.exp(members)
-            off[here, member[part]] -= 1
             out["member"][g], out["member_bias"][g] = inner[part].T @ off, off.sum(axis=0)
             back[part] += off @ net["member"][g].T
     chances = np.zeros(n, np.float32)

@@ -59,10 +59,10 @@ def test_scores_equal_plain_version(spark, rows):
     encoded = {r["doc_id"]: np.frombuffer(r["ids"], "<u2").tolist() for r in texts.collect()}
     for i, words in split:
         symbol |= zip(words, encoded[i], strict=True)
-    rare = {w: n for w, n in counts.items() if symbol[w] == 4095}
-    assert len(symbol) - len(rare) == 4095 and max(rare.values()) <= min(n for w, n in counts.items() if w not in rare)
+    rare = {w: n for w, n in counts.items() if symbol[w] == lm._RARE}
+    assert len(symbol) - len(rare) == lm._RARE and max(rare.values()) <= min(n for w, n in counts.items() if w not in rare)
     for i, words in split:
-        ids = [4096] * 3 + [symbol[w] for w in words] + [4096] * 3
+        ids = [lm._OUTSIDE] * 3 + [symbol[w] for w in words] + [lm._OUTSIDE] * 3
         want = sum(_plain(net, ids[j:j + 3] + ids[j + 4:j + 7], ids[j + 3]) for j in range(len(words)))
         want += sum(math.log((rare[w] - words.count(w) + 0.5) / (sum(rare.values()) + 0.5 * len(rare) + 0.5))
                     for w in words if w in rare)
@@ -74,9 +74,9 @@ def test_scores_equal_plain_version(spark, rows):
 def test_slopes_equal_small_steps():
     rng = np.random.default_rng(2)
     net = {k: rng.normal(0, 0.5, s) for k, s in lm._SHAPES.items()}
-    ids = np.r_[[lm._OUTSIDE] * 3, rng.integers(0, 4096, 40), [lm._OUTSIDE] * 3, rng.integers(0, 9, 20), [lm._OUTSIDE] * 3]
+    ids = np.r_[[lm._OUTSIDE] * 3, rng.integers(0, lm._OUTSIDE, 40), [lm._OUTSIDE] * 3, rng.integers(0, 9, 20), [lm._OUTSIDE] * 3]
     slopes = lm.predict(net, ids, slopes=True)[1]
-    places = {"words": (ids[5], 3), "places": (2, 7), "bias": (4,), "group": (3, 5), "group_bias": (int(ids[9]) // 64,),
+    places = {"words": (ids[5], 3), "places": (2, 7), "bias": (4,), "group": (3, 5), "group_bias": (int(ids[9]) // lm.GROUPS,),
               "member": (0, 3, 4), "member_bias": (0, int(ids[50]))}
     for name, at in places.items():
         sums = []
