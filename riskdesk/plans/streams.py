@@ -1,8 +1,8 @@
 """Streaming jobs run to completion over the rows of a table folder.
 
 Each job streams its table from ``data_dir`` with an available-now trigger,
-keeps the current table up to date batch by batch and returns the newest
-version once every row has arrived. Given the state folder of an earlier run,
+writes the changed rows of each batch and returns the current table
+once every row has arrived. Given the state folder of an earlier run,
 stopped or finished, a job goes on where that one ended. The same functions run continuously
 against a landing folder when started without the available-now trigger.
 """
@@ -25,7 +25,7 @@ def stream_price_marks(spark: SparkSession, data_dir: str, state_dir: str | None
     raw = read_raw(spark, data_dir, "price_marks")
     upserts.run_to_end(upserts.start_price_stream(
         spark, upserts.read_stream(spark, data_dir, "price_marks"), out))
-    current = upserts.latest_snapshot(spark, f"{out}/prices")
+    current = upserts.current_rows(spark, f"{out}/prices", ["series_id", "price_date"])
     return current if current is not None else price_source.price_table(raw.limit(0))
 
 
@@ -41,9 +41,9 @@ def stream_loan_updates(spark: SparkSession, data_dir: str, state_dir: str | Non
     out = state_dir or store.new_run_dir(spark, "stream_loan_updates")
     book = read_raw(spark, data_dir, "loan_book")
     upserts.run_to_end(upserts.start_loan_stream(
-        spark, book, upserts.read_stream(spark, data_dir, "loan_updates"), out))
-    current = upserts.latest_snapshot(spark, f"{out}/loans")
-    return current if current is not None else loan_source.merge_updates(
+        spark, upserts.read_stream(spark, data_dir, "loan_updates"), out))
+    current = upserts.current_rows(spark, f"{out}/loans", ["customer_id"], book)
+    return current.select(*loan_source.CURRENT_COLUMNS) if "as_of" in current.columns else loan_source.merge_updates(
         book, read_raw(spark, data_dir, "loan_updates").limit(0))
 
 
@@ -51,8 +51,8 @@ def stream_portfolio_expected_loss(spark: SparkSession, data_dir: str, state_dir
     """Expected loss per portfolio maintained from streamed scores."""
     out = state_dir or store.new_run_dir(spark, "stream_portfolio_expected_loss")
     book = read_raw(spark, data_dir, "loan_book")
-    upserts.run_to_end(upserts.start_score_loss_stream(
-        spark, book, upserts.read_stream(spark, data_dir, "pd_scores"), out))
-    current = upserts.latest_snapshot(spark, f"{out}/portfolio_loss")
+    upserts.run_to_end(upserts.start_score_stream(
+        spark, upserts.read_stream(spark, data_dir, "pd_scores"), out))
+    current = upserts.portfolio_totals(spark, book, out)
     return current if current is not None else credit.portfolio_loss(credit.scored_book(
         book, read_raw(spark, data_dir, "pd_scores").limit(0)))

@@ -4,18 +4,10 @@ portfolio, kept current while rows arrive in any order and any batches.
 Each stream keeps the winning row per key in Spark's state store with a
 grouped ``max`` over an ordering struct (latest time first, then the
 tie-breakers), in update mode, so each micro-batch emits only the keys whose
-winner changed. A ``foreachBatch`` sink writes just those rows as
-``changes=<batch id>``, so a small batch costs little however large the table is.
-Readers lay the changes over the last whole version, ``v=<batch id>``; every
-``COMPACT_EVERY`` batches the two are merged into a new one:
-
-* progress and state live in the checkpoint folder, so a restarted query
-  resumes from the last committed batch without loss;
-* a batch replayed after a failure writes the same folder again from the same
-  earlier ones, so nothing is applied twice;
-* readers only take folders that have finished writing.
-
-Old versions stay, for readers still at work; remove them with the storage's own rules.
+winner changed. A ``foreachBatch`` sink writes just those rows as plain Parquet
+in ``batch=<batch id>``; ``current_rows`` takes the newest row of each key.
+Progress and state live in the checkpoint folder, so a restarted query resumes
+from the last committed batch, and a replayed batch replaces its own rows.
 
 Rejected rows go to a quarantine table through a second query on the same
 source, written by the file sink, which commits each batch exactly once.
@@ -24,7 +16,6 @@ source, written by the file sink, which commits each batch exactly once.
 from __future__ import annotations
 
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +27,6 @@ from riskdesk.sources import prices as price_source
 from riskdesk.sources import store
 from riskdesk.sources.tables import LOAN_BOOK_COLUMNS, SCHEMAS
 
-#: Batches of changes that gather before they are merged into a whole version.
-COMPACT_EVERY = 20
-
 
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
@@ -78,66 +66,29 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     return reader.option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}").parquet(folder)
 
 
-def _stored(spark: SparkSession, root: str, kind: str, before: int | None) -> list[int]:
-    """Batch ids of the finished folders ``<kind>=<batch id>``, in order."""
-    names = [n for n in store.list_children(spark, root) if n.startswith(f"{kind}=")]
-    found = [int(n.split("=")[1]) for n in names if store.path_exists(spark, f"{root}/{n}/_SUCCESS")]
-    return sorted(n for n in found if before is None or n < before)
-
-
-def _later_changes(spark: SparkSession, root: str, before: int | None, version: int) -> list[int]:
-    return [n for n in _stored(spark, root, "changes", before) if n > version]
-
-
-def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The table under ``root`` as of its newest batch (older than ``before`` if given).
-
-    Of the changes since the last whole version, each key's latest replaces its row.
-    """
-    versions = _stored(spark, root, "v", before)
-    if not versions:
+def current_rows(spark: SparkSession, root: str, keys: list[str], initial: DataFrame | None = None) -> DataFrame | None:
+    """The newest row per key of all batches under ``root``, over the rows of ``initial`` (with missing columns
+    null). None if there are neither."""
+    rows = None if initial is None else initial.withColumn("batch", F.lit(-1).cast("long"))
+    if any(n.startswith("batch=") for n in store.list_children(spark, root)):
+        changed = spark.read.parquet(root).withColumn("batch", F.col("batch").cast("long"))
+        rows = changed if rows is None else changed.unionByName(rows, allowMissingColumns=True)
+    if rows is None:
         return None
-    table = spark.read.parquet(f"{root}/v={versions[-1]}")
-    changes = [spark.read.schema(table.schema).parquet(f"{root}/changes={n}").withColumn("_batch", F.lit(n))
-               for n in _later_changes(spark, root, before, versions[-1])]
-    if not changes:
-        return table
-    keys = [f.name for f in table.schema if f.metadata.get("key")]
-    newest = reduce(DataFrame.unionByName, changes).groupBy(*keys).agg(
-        F.max_by(F.struct(*table.columns), "_batch").alias("row")).select("row.*")
-    return _replace_keys(table, newest, keys)
-
+    columns = [c for c in rows.columns if c != "batch"]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("row")).select("row.*")
 
-def _replace_keys(previous: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    return previous.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
 
-
-def _change_writer(root: str, keys: list[str], initial, after=None):
-    """Write each batch's rows as changes, or merged into a whole version when it is the
-    first or ``COMPACT_EVERY`` changes have gathered. Key columns are marked in the schema."""
+def _write_changes(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versions = _stored(spark, root, "v", batch_id)
-        if versions and len(_later_changes(spark, root, batch_id, versions[-1])) < COMPACT_EVERY:
-            rows, target = batch, f"{root}/changes={batch_id}"
-        else:
-            previous = latest_snapshot(spark, root, before=batch_id) if versions else initial(spark, batch)
-            rows, target = _replace_keys(previous, batch.select(*previous.columns), keys), f"{root}/v={batch_id}"
-        marked = [F.col(c).alias(c, metadata={"key": True}) if c in keys else F.col(c) for c in rows.columns]
-        store.write_table(rows.select(*marked), target)
-        if after is not None:
-            after(latest_snapshot(spark, root, before=batch_id + 1), batch_id)
+        store.write_table(batch, f"{root}/batch={batch_id}")
     return write
 
 
-def _empty_like(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], batch.schema)
-
-
 def start_price_stream(spark: SparkSession, source: DataFrame, out_dir: str,
                        available_now: bool = True,
                        partitions: int | None = None) -> list[StreamingQuery]:
-    """Keep ``out_dir/prices`` (versions) current from a stream of raw quote rows
+    """Keep ``out_dir/prices`` (changed rows) current from a stream of raw quote rows
     and append rejected rows to ``out_dir/quarantine``."""
     validated = price_source.validate_price_marks(source)
     rejects = (validated.where(F.col("reason").isNotNull()).select(*price_source.REJECT_COLUMNS)
@@ -146,8 +97,7 @@ def start_price_stream(spark: SparkSession, source: DataFrame, out_dir: str,
     winners = price_source.latest_quotes(validated.where(F.col("reason").isNull()))
     upsert = (winners.writeStream.outputMode("update")
               .option("checkpointLocation", f"{out_dir}/_checkpoints/prices")
-              .foreachBatch(_change_writer(f"{out_dir}/prices", ["series_id", "price_date"],
-                                             _empty_like)))
+              .foreachBatch(_write_changes(f"{out_dir}/prices")))
     if available_now:
         rejects = rejects.trigger(availableNow=True)
         upsert = upsert.trigger(availableNow=True)
@@ -155,10 +105,10 @@ def start_price_stream(spark: SparkSession, source: DataFrame, out_dir: str,
         return [rejects.start(f"{out_dir}/quarantine"), upsert.start()]
 
 
-def start_loan_stream(spark: SparkSession, book: DataFrame, source: DataFrame, out_dir: str,
+def start_loan_stream(spark: SparkSession, source: DataFrame, out_dir: str,
                       available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
-    """Keep ``out_dir/loans`` (versions) equal to the loan book with every update
-    that has arrived applied: per borrower the latest ``as_of``, ties to the
+    """Keep in ``out_dir/loans`` the update that counts for each borrower, to be laid
+    over the loan book by ``current_rows``: per borrower the latest ``as_of``, ties to the
     larger ``batch_id``; late older rows never replace newer ones."""
     order = F.struct(F.col("as_of"), F.col("batch_id"),
                      *[F.col(c) for c in LOAN_BOOK_COLUMNS if c != "customer_id"])
@@ -166,25 +116,21 @@ def start_loan_stream(spark: SparkSession, book: DataFrame, source: DataFrame, o
         "customer_id", *[F.col(f"w.{c}").alias(c) for c in loan_source.CURRENT_COLUMNS
                          if c != "customer_id"])
 
-    def initial(spark_, batch):
-        return book.select(*LOAN_BOOK_COLUMNS).withColumns({
-            "as_of": F.lit(None).cast("timestamp"), "batch_id": F.lit(None).cast("string")})
-
     query = (winners.writeStream.outputMode("update")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/loans")
-             .foreachBatch(_change_writer(f"{out_dir}/loans", ["customer_id"], initial)))
+             .foreachBatch(_write_changes(f"{out_dir}/loans")))
     if available_now:
         query = query.trigger(availableNow=True)
     with state_partitions(spark, partitions):
         return query.start()
 
 
-def start_score_loss_stream(spark: SparkSession, book: DataFrame, source: DataFrame,
-                            out_dir: str, model: str = credit.PRIMARY_MODEL,
+def start_score_stream(spark: SparkSession, source: DataFrame, out_dir: str,
+ model: str = credit.PRIMARY_MODEL,
                             available_now: bool = True,
                             partitions: int | None = None) -> StreamingQuery:
-    """Keep the latest score per borrower of ``model`` in ``out_dir/scores`` and
-    expected loss per portfolio in ``out_dir/portfolio_loss`` (both versioned).
+    """Keep the latest score per borrower of ``model`` in ``out_dir/scores``, from which
+    ``portfolio_totals`` adds up the expected losses.
 
     A newer score replaces an older one; a late score with an older
     ``scored_at`` does not. An unusable latest score removes the borrower from
@@ -197,25 +143,24 @@ def start_score_loss_stream(spark: SparkSession, book: DataFrame, source: DataFr
                .agg(F.max(order).alias("w"))
                .select("customer_id", F.col("w.pd").alias("pd"),
                        F.col("w.scored_at").alias("scored_at")))
-    loss_root = f"{out_dir}/portfolio_loss"
-
-    def totals(snapshot: DataFrame, batch_id: int) -> None:
-        usable = snapshot.where(F.col("pd").isNotNull() & ~F.isnan("pd")
-                                & F.col("pd").between(0.0, 1.0))
-        scored = credit.expected_losses(book.join(usable.select("customer_id", "pd"),
-                                                  "customer_id"))
-        store.write_table(credit.portfolio_loss(scored), f"{loss_root}/v={batch_id}")
-
     query = (winners.writeStream.outputMode("update")
              .option("checkpointLocation", f"{out_dir}/_checkpoints/scores")
-             .foreachBatch(_change_writer(f"{out_dir}/scores", ["customer_id"], _empty_like,
-                                            after=totals)))
+             .foreachBatch(_write_changes(f"{out_dir}/scores")))
     if available_now:
         query = query.trigger(availableNow=True)
     with state_partitions(spark, partitions):
         return query.start()
 
 
+def portfolio_totals(spark: SparkSession, book: DataFrame, out_dir: str) -> DataFrame | None:
+    """Expected loss per portfolio by the scores that have arrived; None before the first."""
+    scores = current_rows(spark, f"{out_dir}/scores", ["customer_id"])
+    if scores is None:
+        return None
+    usable = scores.where(F.col("pd").isNotNull() & ~F.isnan("pd") & F.col("pd").between(0.0, 1.0))
+    return credit.portfolio_loss(credit.expected_losses(book.join(usable.select("customer_id", "pd"), "customer_id")))
+
+
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Wait for available-now queries to finish, raising any query error."""
     for q in queries if isinstance(queries, list) else [queries]:

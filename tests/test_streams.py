@@ -39,7 +39,7 @@ def test_price_stream_with_restart_and_late_rows(spark, sf001, tmp_path):
     _land_chunks(sf001, "price_marks", landing, order, 6, 4, 6)
     upserts.run_to_end(upserts.start_price_stream(
         spark, upserts.read_stream(spark, landing, "price_marks", 2), out))
-    prices = upserts.latest_snapshot(spark, f"{out}/prices")
+    prices = upserts.current_rows(spark, f"{out}/prices", ["series_id", "price_date"])
     assert_same(prices, sb.INGEST_PRICE_MARKS_SQL, sf001, ["series_id", "price_date"])
     rejected = spark.read.parquet(f"{out}/quarantine").count()
     from riskdesk.sources.prices import rejected_quotes
@@ -52,11 +52,11 @@ def test_loan_stream_with_restart(spark, sf001, tmp_path):
     book = read_raw(spark, sf001, "loan_book")
     _land_chunks(sf001, "loan_updates", landing, order, 4, 1, 2)
     upserts.run_to_end(upserts.start_loan_stream(
-        spark, book, upserts.read_stream(spark, landing, "loan_updates", 1), out))
+        spark, upserts.read_stream(spark, landing, "loan_updates", 1), out))
     _land_chunks(sf001, "loan_updates", landing, order, 4, 3, 4)
     upserts.run_to_end(upserts.start_loan_stream(
-        spark, book, upserts.read_stream(spark, landing, "loan_updates", 1), out))
-    current = upserts.latest_snapshot(spark, f"{out}/loans")
+        spark, upserts.read_stream(spark, landing, "loan_updates", 1), out))
+    current = upserts.current_rows(spark, f"{out}/loans", ["customer_id"], book)
     assert_same(current, lb.REFRESH_LOAN_BOOK_SQL, sf001, ["customer_id"])
 
 
@@ -65,15 +65,15 @@ def test_score_stream_with_restart(spark, sf001, tmp_path):
     order = "scored_at DESC, customer_id, model"
     book = read_raw(spark, sf001, "loan_book")
     _land_chunks(sf001, "pd_scores", landing, order, 5, 1, 3)
-    upserts.run_to_end(upserts.start_score_loss_stream(
-        spark, book, upserts.read_stream(spark, landing, "pd_scores", 1), out))
+    upserts.run_to_end(upserts.start_score_stream(
+        spark, upserts.read_stream(spark, landing, "pd_scores", 1), out))
     # replaying the same files after a restart must not count them twice
-    upserts.run_to_end(upserts.start_score_loss_stream(
-        spark, book, upserts.read_stream(spark, landing, "pd_scores", 1), out))
+    upserts.run_to_end(upserts.start_score_stream(
+        spark, upserts.read_stream(spark, landing, "pd_scores", 1), out))
     _land_chunks(sf001, "pd_scores", landing, order, 5, 4, 5)
-    upserts.run_to_end(upserts.start_score_loss_stream(
-        spark, book, upserts.read_stream(spark, landing, "pd_scores", 1), out))
-    totals = upserts.latest_snapshot(spark, f"{out}/portfolio_loss")
+    upserts.run_to_end(upserts.start_score_stream(
+        spark, upserts.read_stream(spark, landing, "pd_scores", 1), out))
+    totals = upserts.portfolio_totals(spark, book, out)
     assert_same(totals, cb.PORTFOLIO_EXPECTED_LOSS_SQL, sf001, ["portfolio"])
 
 
@@ -126,16 +126,13 @@ def test_stream_job_goes_on_from_its_state(spark, sf0001, tmp_path):
     assert len(os.listdir(f"{state}/prices")) == files
 
 
-def test_small_batches_write_only_their_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+def test_newest_batch_of_each_key_counts(spark, tmp_path):
     root, schema = str(tmp_path / "table"), "id long, value string"
-    write = upserts._change_writer(root, ["id"], lambda _, batch: spark.range(100).selectExpr("id", "'old' AS value"))
+    write, initial = upserts._write_changes(root), spark.range(100).selectExpr("id", "'old' AS value")
     want = {i: "old" for i in range(100)}
     for batch_id, (key, value) in enumerate([(1, "a"), (2, "b"), (1, "c"), (200, "d"), (2, "e")]):
-        batch = spark.createDataFrame([(key, value)], schema)
         want[key] = value
         for _ in range(2):  # a replayed batch changes nothing
-            write(batch, batch_id)
-            assert dict(upserts.latest_snapshot(spark, root).collect()) == want
-    assert sorted(os.listdir(root)) == ["changes=1", "changes=2", "changes=4", "v=0", "v=3"]
-    assert spark.read.parquet(f"{root}/changes=2").count() == 1
+            write(spark.createDataFrame([(key, value)], schema), batch_id)
+        assert dict(upserts.current_rows(spark, root, ["id"], initial).collect()) == want
+    assert spark.read.parquet(f"{root}/batch=2").count() == 1
