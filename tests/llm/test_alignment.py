@@ -3,9 +3,12 @@
 import collections
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
+from riskdesk.llm import alignment
 from riskdesk.llm.alignment import TokenPair, align_tokenizers, default_piece_model
 from riskdesk.llm.tokens import default_tokenizer
 
@@ -61,3 +64,17 @@ def test_no_tokens(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     aligned, links = align_tokenizers(docs, default_tokenizer(), default_piece_model())
     assert [r["n_links"] for r in aligned.collect()] == [0] * len(rows) and links.count() == 0
+
+
+def test_memory_for_tokens_is_bounded():
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(12)) for _ in range(40_000)]
+    pair = TokenPair(default_tokenizer(), default_piece_model())
+    whole = alignment._aligned_words(words[:9_000], pair)
+    tracemalloc.start()
+    stats, links, texts = alignment._aligned_in_parts(words, pair)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000 * len(words)
+    assert np.array_equal(stats[:9_000], whole[0]) and texts[:9_000] == whole[2]
+    assert np.array_equal(links[:len(whole[1])], whole[1])
