@@ -3,17 +3,16 @@ empty and long texts, ties and repeated rows."""
 
 import collections
 import hashlib
+import math
 import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskdesk.llm import chat_format, language_id, lm_scoring, near_duplicates, personal_data
-from riskdesk.llm.common import text_bytes
 from riskdesk.llm.line_dedup import drop_boilerplate
 from riskdesk.llm.mixing import mix_sources
 from riskdesk.llm.nearest import nearest_neighbours
@@ -43,30 +42,55 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("copies", F.lit("own"))
 
 
+def _weighted_sets(texts):
+    """Runs of five words with count times inverse document frequency, counted plainly."""
+    words = [(t or "").split() for t in texts]
+    sets = [collections.Counter(tuple(w[i:i + 5]) for i in range(max(len(w) - 4, min(len(w), 1)))) for w in words]
+    held = collections.Counter(x for s in sets for x in s)
+    return [{x: n * (1 + math.log(len(texts) / held[x])) for x, n in s.items()} for s in sets]
+
+
+def _similarity(a, b):
+    shared = sum(min(w, b[x]) for x, w in a.items() if x in b)
+    return shared / ((sum(a.values()) + sum(b.values()) - shared) or 1)
+
+
 def test_near_duplicates_lose_no_link(docs):
     got = near_duplicates.near_duplicate_classes(docs).collect()
     assert len(got) == docs.count()
     class_of = {r["doc_id"]: r["class_id"] for r in got}
-    common = near_duplicates.common_shingles(docs)
     rows = docs.select("doc_id", "text").collect()
-    sets = near_duplicates._sets(*text_bytes(pa.array([r["text"] for r in rows], pa.string())), common)
+    sets = _weighted_sets([r["text"] for r in rows])
     for i, a in enumerate(rows):
         for j in range(i):
-            if near_duplicates._jaccard(sets[i], sets[j]) >= 0.8:
+            if _similarity(sets[i], sets[j]) >= 0.8:
                 assert class_of[a["doc_id"]] == class_of[rows[j]["doc_id"]]
     assert {class_of[i] for i in range(60, 90)} == {60} and class_of[90] == 5
     assert all(class_of[i] == i for i in range(60))
 
 
 def test_near_copies_among_pages_of_one_template_are_found(spark):
-    # made-up pages: a long shared passage and own words; each page has one near copy
-    rng, rows = random.Random(8), []
-    shared = _text(rng, 400)
-    for i in range(0, 600, 2):
-        own = _text(rng, 17)
-        rows += [(i, f"{shared} {own}"), (i + 1, f"{shared} {own} {_text(rng, 24)}")]
-    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert len(got) == 600 and all(r["class_id"] == r["doc_id"] // 2 * 2 for r in got)
+    # made-up pages: a long shared passage and own words; each page has one altered copy. Words that only
+    # the copy has weigh most: with 12 the two are similar enough (0.85), with 24 they are not (0.74)
+    for added, step in ((12, 2), (24, 1)):
+        rng, rows = random.Random(8), []
+        shared = _text(rng, 400)
+        for i in range(0, 600, 2):
+            own = _text(rng, 17)
+            rows += [(i, f"{shared} {own}"), (i + 1, f"{shared} {own} {_text(rng, added)}")]
+        sets = _weighted_sets([t for _, t in rows])
+        assert all((_similarity(sets[i], sets[i + 1]) >= 0.8) == (step == 2) for i in range(0, 600, 2))
+        got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert len(got) == 600 and all(r["class_id"] == r["doc_id"] // step * step for r in got)
+
+
+def test_rare_shingles_weigh_by_their_document_frequency(docs):
+    texts = [r["text"] for r in docs.select("text").collect()]
+    different = docs.groupBy("text").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")).withColumns(
+        {"same": F.unhex(F.md5(F.coalesce("text", F.lit("")))), "group": F.pmod(F.xxhash64("text"), F.lit(5))})
+    got = near_duplicates._signatures(different, 5, len(texts)).select("text", "total").collect()
+    want = {t: sum(s.values()) for t, s in zip(texts, _weighted_sets(texts))}
+    assert {r["text"]: r["total"] for r in got} == pytest.approx(want)
 
 
 def test_samples_agree_as_often_as_the_sets_are_similar():
