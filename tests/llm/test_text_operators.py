@@ -84,6 +84,18 @@ def test_near_copies_among_pages_of_one_template_are_found(spark):
         assert len(got) == 600 and all(r["class_id"] == r["doc_id"] // step * step for r in got)
 
 
+def test_pages_that_differ_in_rare_words_stay_in_the_corpus(spark):
+    # made-up pages on one template, each with a version that has 30 words more
+    rng, rows = random.Random(8), []
+    shared = _text(rng, 400)
+    for i in range(0, 200, 2):
+        own = _text(rng, 17)
+        rows += [(i, f"{shared} {own}"), (i + 1, f"{shared} {own} {_text(rng, 30)}")]
+    docs = spark.createDataFrame([*rows, (200, rows[7][1])], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(200))
+
+
 def test_rare_shingles_weigh_by_their_document_frequency(docs):
     texts = [r["text"] for r in docs.select("text").collect()]
     different = docs.groupBy("text").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")).withColumns(
