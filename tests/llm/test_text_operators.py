@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskdesk.llm import chat_format, language_id, lm_scoring, near_duplicates, personal_data
+from riskdesk.llm.common import materialise
 from riskdesk.llm.line_dedup import drop_boilerplate
 from riskdesk.llm.mixing import mix_sources
 from riskdesk.llm.nearest import nearest_neighbours
@@ -105,6 +107,22 @@ def test_rare_shingles_weigh_by_their_document_frequency(docs):
     assert {r["text"]: r["total"] for r in got} == pytest.approx(want)
 
 
+def test_written_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    counts = materialise(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "test/counts")
+    deadline = time.monotonic() + 20  # files are removed in the background
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert sum(r["count"] for r in counts.collect()) == 1000
+
+
 def test_samples_agree_as_often_as_the_sets_are_similar():
     rng = np.random.default_rng(1)
     shingles = np.sort(rng.integers(0, 2**52, 3000, dtype=np.uint64))
