@@ -9,6 +9,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,14 @@ def test_rare_shingles_weigh_by_their_document_frequency(docs):
     assert {r["text"]: r["total"] for r in got} == pytest.approx(want)
 
 
+def test_hashes_come_back_from_shorter_rows():
+    hashes = np.sort(np.random.default_rng(3).integers(0, 2**52, 1_000_000, dtype=np.uint64))
+    for some in (hashes, hashes[:1], hashes[:0], np.array([0, 2**52 - 1], np.uint64)):
+        assert np.array_equal(near_duplicates._unpacked(near_duplicates._packed(some)), some)
+    packed, plain = (len(pa.compress(x, "lz4", asbytes=True)) for x in (near_duplicates._packed(hashes), hashes.tobytes()))
+    assert packed < 0.65 * plain
+
+
 def test_written_steps_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
