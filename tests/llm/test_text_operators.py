@@ -72,6 +72,24 @@ def test_near_duplicates_lose_no_link(docs):
     assert all(class_of[i] == i for i in range(60))
 
 
+def test_texts_that_share_no_bucket_are_left_out_before_the_shuffle(spark, capsys):
+    rows = spark.range(-20_000, 20_000).select(F.col("id").alias("first_id"), F.lit("made up").alias("text"))
+    ids = materialise(rows.where("first_id % 10 = 0").select("first_id"), "test/ids").distinct()
+    rows = materialise(rows.unionByName(rows.where("first_id = 10")), "test/rows")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_duplicates._rows_of(ids, rows, 40_000)
+        assert sorted(r["first_id"] for r in kept.collect()) == sorted([*range(-20_000, 20_000, 10), 10])
+        kept.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    # inner steps come later: rows meet the map of ids before they are shuffled for the join
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(first_id") < plan.index("BroadcastHashJoin")
+    assert near_duplicates._rows_of(ids.where("false"), rows, 40_000).count() == 0
+
+
 def test_near_copies_among_pages_of_one_template_are_found(spark):
     # made-up pages: a long shared passage and own words; each page has one altered copy. Words that only
     # the copy has weigh most: with 12 the two are similar enough (0.85), with 24 they are not (0.74)
