@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import pathlib
 import random
 
 import pytest
@@ -45,6 +46,16 @@ def test_equals_a_plain_search(spark, length):
     assert got == collections.Counter((i, *p) for (i, _), p in zip(rows, _plain([t for _, t in rows], length)))
 
 
+def test_tables_between_steps_are_removed(spark):
+    root = pathlib.Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    docs = spark.createDataFrame([(i, f"{i} " + "made up " * 60) for i in range(9)], "doc_id long, text string")
+    result = drop_repeats(docs)
+    left = {path.parent.parent.name for path in set(root.rglob("*.parquet")) - before}
+    assert left == {"windows"}
+    assert [r["n_spans"] for r in result.collect()] == [r["n_spans"] for r in result.collect()] == [1] * 9
+
+
 def test_no_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, "short")], "doc_id long, text string")
     assert [r["n_removed"] for r in drop_repeats(docs).collect()] == [0, 0]
